@@ -10,11 +10,14 @@ checkpoints on the way).  Jobs that write tables take a ``store`` (a
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderhouse.plans import audit, profile, quality, refresh
 from orderhouse.plans import reports as report_plan
-from orderhouse.plans import star
 from orderhouse.plans.model import RetailModel
+from orderhouse.sources.store import TableStore
 
 # ----------------------------------------------------------------- clean layer
 
@@ -106,9 +109,175 @@ def delivery_performance(spark: SparkSession, source_dir: str,
     return _report("delivery_performance", spark, source_dir, status=status)
 
 
-__all__ = [
-    "clean_customers", "clean_order_items", "clean_orders", "clean_products",
-    "delivery_performance", "dim_customer", "dim_date", "dim_location", "dim_product",
-    "fact_sales", "monthly_revenue", "revenue_by_category", "revenue_by_region",
-    "star", "top_products",
-]
+
+
+# --------------------------------------------------------------------- quality
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return RetailModel(spark, source_dir).raw
+
+
+def check_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values in the columns each extract must fill (12 rules)."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.null_rules())
+
+
+def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows beyond the first for each extract's key (4 rules)."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.duplicate_rules())
+
+
+def check_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impossible weights, prices and freight values (3 rules)."""
+    tables = _raw_tables(spark, source_dir)
+    return quality.rule_counts(tables, quality.numeric_range_rules(tables["products"]))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose status is not one of the eight accepted values."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.accepted_values_rules())
+
+
+def check_parseable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose purchase time is missing or not a date and time."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.parseable_date_rules())
+
+
+def check_future_dates(spark: SparkSession, source_dir: str,
+                       as_of: _dt.datetime = quality.DEFAULT_AS_OF) -> DataFrame:
+    """Orders purchased after ``as_of``."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.future_date_rules(as_of))
+
+
+def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders purchased before 2016 or after the first instant of 2019."""
+    return quality.rule_counts(_raw_tables(spark, source_dir), quality.date_range_rules())
+
+
+def data_quality_report(spark: SparkSession, source_dir: str,
+                        as_of: _dt.datetime = quality.DEFAULT_AS_OF,
+                        store: TableStore | None = None) -> DataFrame:
+    """All 24 rules in order, saved with a readable report; failures never stop anything."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    report, _ = refresh.run_quality_report(_raw_tables(spark, source_dir), store, as_of)
+    return report
+
+
+def quality_report_text(spark: SparkSession, source_dir: str,
+                        as_of: _dt.datetime = quality.DEFAULT_AS_OF,
+                        store: TableStore | None = None) -> DataFrame:
+    """Write the readable quality report and return its lines."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    rows = quality.quality_report(_raw_tables(spark, source_dir), as_of).collect()
+    path = refresh.save_report_text(spark, rows, store)
+    return spark.read.text(path)
+
+
+def invalid_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-accepted statuses as stored, with their row counts."""
+    return quality.invalid_status_values(RetailModel(spark, source_dir).stored["shop_orders"])
+
+
+def duplicate_key_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each repeated key, telling exact repeats from conflicting versions."""
+    return quality.duplicate_key_details(_raw_tables(spark, source_dir))
+
+
+def check_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose dimension lookup found nothing, per key."""
+    return audit.unmatched_keys(RetailModel(spark, source_dir).lines)
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and length checks of the warehouse rows as they would be loaded."""
+    model = RetailModel(spark, source_dir)
+    return audit.constraint_checks({**model.dims, "fact_sales": model.fact})
+
+
+# --------------------------------------------------------------------- profiles
+
+
+def extract_preview(spark: SparkSession, source_dir: str, show: bool = True,
+                    n: int = 2) -> DataFrame:
+    """Shape of each extract; also prints its first rows in file order."""
+    stored = RetailModel(spark, source_dir).stored
+    if show:
+        for name, df in stored.items():
+            print(f"--- {name}: first {n} rows ---")
+            profile.first_rows(df, n).drop("_ord").show(truncate=False)
+    return profile.table_shapes(stored)
+
+
+def preview_rows(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
+    """The first n rows of each extract in file order, values as text."""
+    return profile.preview_rows(RetailModel(spark, source_dir).stored, n)
+
+
+def clean_layer_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total and mean line value; count and mean of delivery days."""
+    model = RetailModel(spark, source_dir)
+    return profile.clean_layer_stats(model.clean["order_items"], model.clean["shop_orders"])
+
+
+def category_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per weight band, order status, price band and region of the clean layer."""
+    return profile.category_frequencies(RetailModel(spark, source_dir).clean)
+
+
+def dimension_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase time range, years present and number of distinct states."""
+    model = RetailModel(spark, source_dir)
+    return profile.dimension_profile(model.clean["shop_orders"], model.clean["customers"])
+
+
+def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows before and after each deduplication and join of the warehouse build."""
+    model = RetailModel(spark, source_dir)
+    return audit.row_reconciliation(model.clean, model.lines)
+
+
+def fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines the fact multiplies through repeated orders or customers."""
+    model = RetailModel(spark, source_dir)
+    return audit.fact_fanout(model.raw["order_items"], model.lines)
+
+
+# --------------------------------------------------------------------- pipeline
+
+
+def stage_raw_tables(spark: SparkSession, source_dir: str,
+                     store: TableStore | None = None) -> DataFrame:
+    """Copy the four extracts into staging tables with declared types."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    return refresh.stage_raw_tables(spark, source_dir, store)
+
+
+def clean_layer_build(spark: SparkSession, source_dir: str,
+                      store: TableStore | None = None) -> DataFrame:
+    """Clean the four extracts and write them as the clean layer."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    return refresh.clean_layer_build(_raw_tables(spark, source_dir), store)
+
+
+def warehouse_load(spark: SparkSession, source_dir: str,
+                   store: TableStore | None = None) -> DataFrame:
+    """Full refresh of the star schema from the extracts; row counts per table."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    return refresh.warehouse_load(RetailModel(spark, source_dir).clean, store)
+
+
+def truncate_reload(spark: SparkSession, source_dir: str,
+                    store: TableStore | None = None) -> DataFrame:
+    """Two consecutive warehouse loads leave what one load leaves."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    return refresh.truncate_reload(spark, RetailModel(spark, source_dir).clean, store)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str,
+                     as_of: _dt.datetime = quality.DEFAULT_AS_OF,
+                     status: str = report_plan.DEFAULT_STATUS,
+                     store: TableStore | None = None) -> DataFrame:
+    """The nightly refresh: stage, quality report, clean, warehouse and five reports."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    return refresh.full_refresh(spark, source_dir, store, as_of, status)

@@ -40,17 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
     Dense key numbering cuts lineage with reliable checkpoints, which must live
-    on storage every executor can reach.  The folder is taken from the
-    session's ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``);
-    the library never invents one.
+    on storage every executor can reach.  The folder is the session's
+    ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``); when the
+    session names none, a ``_checkpoints`` folder under the session's
+    ``spark.sql.warehouse.dir`` is used, since the warehouse folder is shared
+    storage by definition.  The library never picks a machine-local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder on shared "
-        "storage before running jobs that assign surrogate keys")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured

@@ -64,18 +64,36 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, *, sort_within: list[str] | None = None) -> int:
         """Write ``df`` as the new contents of ``table``; returns the rows written."""
+        path, rows = self.write_unrecorded(table, df, sort_within=sort_within)
+        self._record(table, path, rows)
+        return rows
+
+    def write_unrecorded(self, table: str, df: DataFrame, *,
+                         sort_within: list[str] | None = None) -> tuple[str, int]:
+        """Write the data of ``table`` without making it current; see ``record``.
+
+        Jobs that must publish several tables together (or none) write them all
+        first and record them once every check has passed.
+        """
         path = self.location(table)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._record(table, path, rows)
-        return rows
+        return path, rows
 
-    def _record(self, table: str, path: str, rows: int) -> None:
+    def read_location(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def record(self, written: dict[str, tuple[str, int]]) -> None:
+        """Make written tables current, in one manifest append."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(table, self.run_id, path, rows, now)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entries = [(t, self.run_id, path, rows, now) for t, (path, rows) in written.items()]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.manifest_path)
+
+    def _record(self, table: str, path: str, rows: int) -> None:
+        self.record({table: (path, rows)})
 
     def _manifest(self) -> DataFrame | None:
         try:

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck, rows_of, sql_rows
 from orderhouse import jobs
-from orderhouse.plans import clean, reports, star
+from orderhouse.plans import clean, quality, reports, star
 
 CASES = [
     ("clean_customers", clean.CLEAN_CUSTOMERS_SQL, False),
@@ -18,6 +18,15 @@ CASES = [
     ("monthly_revenue", reports.MONTHLY_REVENUE_SQL, True),
     ("revenue_by_region", reports.REVENUE_BY_REGION_SQL, True),
     ("delivery_performance", reports.DELIVERY_PERFORMANCE_SQL, True),
+    ("data_quality_report", quality.DATA_QUALITY_REPORT_SQL, True),
+    ("check_nulls", quality.CHECK_NULLS_SQL, True),
+    ("check_duplicates", quality.CHECK_DUPLICATES_SQL, True),
+    ("check_numeric_range", quality.CHECK_NUMERIC_RANGE_SQL, True),
+    ("check_accepted_values", quality.CHECK_ACCEPTED_VALUES_SQL, True),
+    ("check_parseable_dates", quality.CHECK_PARSEABLE_DATES_SQL, True),
+    ("check_future_dates", quality.CHECK_FUTURE_DATES_SQL, True),
+    ("check_date_range", quality.CHECK_DATE_RANGE_SQL, True),
+    ("invalid_status_values", quality.INVALID_STATUS_VALUES_SQL, True),
 ]
 
 
