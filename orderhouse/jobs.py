@@ -14,7 +14,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.plans import audit, profile, quality, refresh
+from orderhouse.plans import approx, audit, profile, quality, refresh
+from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
 from orderhouse.sources.store import TableStore
@@ -76,7 +77,8 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def _report(name: str, spark: SparkSession, source_dir: str, **params) -> DataFrame:
     model = RetailModel(spark, source_dir)
     build, dim_name = report_plan.REPORTS[name]
-    return build(model.lines, model.dims[dim_name], **params)
+    lines = model.report_lines(with_product=(dim_name == "dim_product"))
+    return build(lines, model.report_dims[dim_name], **params)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str,
@@ -186,7 +188,7 @@ def duplicate_key_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose dimension lookup found nothing, per key."""
-    return audit.unmatched_keys(RetailModel(spark, source_dir).lines)
+    return audit.unmatched_keys(RetailModel(spark, source_dir).report_lines())
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,13 +236,13 @@ def dimension_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before and after each deduplication and join of the warehouse build."""
     model = RetailModel(spark, source_dir)
-    return audit.row_reconciliation(model.clean, model.lines)
+    return audit.row_reconciliation(model.clean, model.report_lines(with_product=False))
 
 
 def fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines the fact multiplies through repeated orders or customers."""
     model = RetailModel(spark, source_dir)
-    return audit.fact_fanout(model.raw["order_items"], model.lines)
+    return audit.fact_fanout(model.raw["order_items"], model.report_lines(with_product=False))
 
 
 # --------------------------------------------------------------------- pipeline
@@ -281,3 +283,66 @@ def full_refresh_run(spark: SparkSession, source_dir: str,
     """The nightly refresh: stage, quality report, clean, warehouse and five reports."""
     store = store or TableStore.in_warehouse_dir(spark)
     return refresh.full_refresh(spark, source_dir, store, as_of, status)
+
+
+# ----------------------------------------------------------------- order rows
+
+
+def order_status_upsert(spark: SparkSession, source_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Merge the order exports into a table keyed by order id, later rows replacing earlier.
+
+    The rows are merged into an empty keyed table and then merged again, which
+    must leave the table as it was; the result is the table after both.
+    """
+    store = store or TableStore.in_warehouse_dir(spark)
+    batch = RetailModel(spark, source_dir).stored["shop_orders"]
+    store.write("orders_current", orders_plan.merge_latest(None, batch))
+    store.write("orders_current", orders_plan.merge_latest(store.read("orders_current"), batch))
+    return store.read("orders_current").select(*orders_plan.ORDER_COLUMNS)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str, lag_hours: float = 72.0) -> DataFrame:
+    """Order rows bought more than lag_hours before the latest purchase received before them."""
+    return orders_plan.late_arrivals(RetailModel(spark, source_dir).stored["shop_orders"],
+                                     lag_hours)
+
+
+def quarantine_invalid_orders(spark: SparkSession, source_dir: str,
+                              as_of: _dt.datetime = quality.DEFAULT_AS_OF,
+                              store: TableStore | None = None) -> DataFrame:
+    """Write accepted and quarantined order rows to separate tables; return the quarantined."""
+    store = store or TableStore.in_warehouse_dir(spark)
+    model = RetailModel(spark, source_dir)
+    accepted, quarantined = orders_plan.quarantine_split(
+        model.stored["shop_orders"], model.raw["customers"], as_of)
+    store.write("orders_accepted", accepted)
+    store.write("orders_quarantined", quarantined)
+    return store.read("orders_quarantined")
+
+
+# ------------------------------------------------------------------- estimates
+
+
+def approx_unique_customers_by_region(spark: SparkSession, source_dir: str,
+                                      status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Distinct customers per region and state of delivered lines, within 5%."""
+    model = RetailModel(spark, source_dir)
+    return approx.approx_unique_customers_by_region(
+        model.report_lines(with_product=False), model.report_dims["dim_location"], status)
+
+
+def approx_delivery_quantiles(spark: SparkSession, source_dir: str,
+                              status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Median and 90th-percentile delivery days per region, within a 1% rank error."""
+    model = RetailModel(spark, source_dir)
+    return approx.approx_delivery_quantiles(
+        model.report_lines(with_product=False), model.report_dims["dim_location"], status)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str,
+                        status: str = report_plan.DEFAULT_STATUS, share: float = 0.01) -> DataFrame:
+    """Products taking at least ``share`` of the delivered lines, with their line counts."""
+    model = RetailModel(spark, source_dir)
+    return approx.approx_top_products(model.report_lines(), model.report_dims["dim_product"],
+                                      status, share)

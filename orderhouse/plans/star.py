@@ -134,6 +134,104 @@ def fact_sales(lines: DataFrame) -> DataFrame:
     return dense_key(lines, ["_lord"], "sales_key").select(*FACT_COLUMNS)
 
 
+def natural_key(*cols: str) -> F.Column:
+    """An unambiguous text key of natural key values, null being a value of its own.
+
+    Reports only need surrogate keys to be equal when natural keys are equal
+    (null equal to null), never their numbers.  Joining on this text with plain
+    equality gives the null-safe lookup without numbering anything.
+    """
+    parts = [F.when(F.col(c).isNull(), F.lit("n")).otherwise(
+        F.concat(F.lit("v"), F.length(F.col(c)).cast("string"), F.lit(":"), F.col(c)))
+        for c in cols]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+class _NaturalDimensions(dict):
+    """Natural-key dimensions, each planned on first access."""
+
+    def __init__(self, clean: dict[str, DataFrame]):
+        super().__init__()
+        self._clean = clean
+
+    def __missing__(self, name: str) -> DataFrame:
+        clean = self._clean
+        if name == "dim_customer":
+            firsts = keep_first(clean["customers"].select(
+                "customer_id", "customer_city", "customer_state", "customer_region",
+                ORDER_COLUMN), ["customer_id"])
+            value = firsts.select(natural_key("customer_id").alias("customer_key"),
+                                  *DIM_CUSTOMER_COLUMNS[1:])
+        elif name == "dim_product":
+            firsts = keep_first(clean["products"].select(
+                "product_id", "product_category_name", "product_weight_g", "weight_category",
+                ORDER_COLUMN), ["product_id"])
+            value = firsts.select(natural_key("product_id").alias("product_key"),
+                                  *DIM_PRODUCT_COLUMNS[1:])
+        elif name == "dim_date":
+            ts = F.col("full_date")
+            times = (clean["shop_orders"]
+                     .select(F.col("order_purchase_timestamp").alias("full_date"))
+                     .where(ts.isNotNull()).distinct())
+            value = times.select(ts.cast("string").alias("date_key"), "full_date",
+                                 F.year(ts).alias("year"), F.month(ts).alias("month"),
+                                 F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"),
+                                 month_name(ts).alias("month_name"))
+        elif name == "dim_location":
+            pairs = clean["customers"].select("customer_city", "customer_state").distinct()
+            value = pairs.select(
+                natural_key("customer_city", "customer_state").alias("location_key"),
+                "customer_city", "customer_state",
+                region_of_state(F.col("customer_state")).alias("customer_region"))
+        else:
+            raise KeyError(name)
+        self[name] = value
+        return value
+
+
+def natural_dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Dimensions keyed by their natural key, for reports: nothing is numbered.
+
+    Attributes are those of the numbered dimensions (first row per id in file
+    order, distinct purchase times, distinct locations); only the key differs.
+    Each dimension is planned only when a report asks for it.
+    """
+    return _NaturalDimensions(clean)
+
+
+def natural_fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
+                       clean_customers: DataFrame, dim_product: DataFrame | None) -> DataFrame:
+    """Fact lines keyed like ``natural_dimensions``: same rows as ``fact_lines``.
+
+    The customer and location keys come straight from the matched customer
+    row; the date key is the purchase time; only the product lookup needs a
+    join, to tell known products from unknown ones.  Without ``dim_product``
+    the product key is left null.
+    """
+    items = clean_order_items.select(
+        "order_id", "order_item_id", "product_id", "price", "freight_value", "total_amount")
+    orders = clean_orders.select(
+        "order_id", "customer_id", "order_status", "delivery_time_days",
+        F.col("order_purchase_timestamp").cast("string").alias("date_key"))
+    customers = clean_customers.select(
+        "customer_id", natural_key("customer_id").alias("customer_key"),
+        natural_key("customer_city", "customer_state").alias("location_key"))
+    unknown = clean_customers.where(F.col("customer_city").isNull()
+                                    & F.col("customer_state").isNull())
+    unknown_location = unknown.agg(F.max(natural_key("customer_city", "customer_state"))).scalar()
+    lines = null_safe_join(items, orders, ["order_id"])
+    lines = null_safe_join(lines, customers, ["customer_id"])
+    if dim_product is not None:
+        lines = null_safe_join(lines, dim_product.select("product_id", "product_key"),
+                               ["product_id"])
+    else:
+        lines = lines.withColumn("product_key", F.lit(None).cast("string"))
+    return lines.select(
+        "order_id", "order_item_id", "customer_key", "product_key", "date_key",
+        F.coalesce(F.col("location_key"), unknown_location).alias("location_key"),
+        "price", "freight_value", "total_amount", "order_status", "delivery_time_days")
+
+
 def build_dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four dimensions from the clean layer, keyed by table name."""
     return {

@@ -43,6 +43,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
+        self._writes: dict[str, int] = {}
 
     @classmethod
     def in_warehouse_dir(cls, spark: SparkSession, name: str = "orderhouse",
@@ -60,7 +61,10 @@ class TableStore:
         return f"{self.root}/_manifest"
 
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}/run={self.run_id}"
+        """Folder of the next write of ``table`` in this run."""
+        count = self._writes.get(table, 0)
+        suffix = f"-{count}" if count else ""
+        return f"{self.root}/{table}/run={self.run_id}{suffix}"
 
     def write(self, table: str, df: DataFrame, *, sort_within: list[str] | None = None) -> int:
         """Write ``df`` as the new contents of ``table``; returns the rows written."""
@@ -76,6 +80,7 @@ class TableStore:
         first and record them once every check has passed.
         """
         path = self.location(table)
+        self._writes[table] = self._writes.get(table, 0) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         df.write.mode("errorifexists").parquet(path)
