@@ -100,7 +100,7 @@ class TableStore:
     def _record(self, table: str, path: str, rows: int) -> None:
         self.record({table: (path, rows)})
 
-    def _manifest(self) -> DataFrame | None:
+    def manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except Exception:  # no manifest yet: nothing was ever written
@@ -108,7 +108,7 @@ class TableStore:
 
     def current(self, table: str) -> dict | None:
         """Latest manifest entry of ``table`` as a dict, or None."""
-        manifest = self._manifest()
+        manifest = self.manifest()
         if manifest is None:
             return None
         latest = (manifest.where(F.col("table_name") == table)
@@ -128,7 +128,7 @@ class TableStore:
 
     def history(self, table: str) -> DataFrame:
         """Every recorded write of ``table``, oldest first."""
-        manifest = self._manifest()
+        manifest = self.manifest()
         if manifest is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return manifest.where(F.col("table_name") == table).orderBy("recorded_at", "run_id")
