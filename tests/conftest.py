@@ -82,7 +82,7 @@ def sql_rows(con, sql: str) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return repr(row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
