@@ -3,7 +3,15 @@
 ``row_number()`` over an unpartitioned window sends every row to one task.  The
 operators here number rows 1..N in a global order with bounded per-task work:
 
-``dense_key``
+``dense_key`` with a ``bucket``
+    When the order has a coarse, monotone bucket whose size is bounded (a
+    range of stored positions, a calendar day of distinct seconds), rows are
+    numbered inside their bucket by a window partitioned by bucket, and each
+    bucket's offset is the running total of the bucket sizes, a table with
+    one row per bucket.  Everything is deterministic, so nothing needs to be
+    materialised and the numbering is one plan with the rest of the job.
+
+``dense_key`` without a bucket
     Range-partition on the order, sort within partitions and cut lineage with
     a reliable checkpoint (range bounds are sampled, so the partitioning must
     be frozen before it is counted).  Each row's position inside its partition
@@ -35,13 +43,16 @@ def _as_sort(col) -> Column:
 
 
 def dense_key(df: DataFrame, order_by: list, key_name: str,
-              num_partitions: int | None = None) -> DataFrame:
+              bucket: Column | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..N in ``order_by`` order.
 
     ``order_by`` must be a total order (no ties) for the numbering to be
     reproducible; sort expressions such as ``F.col(c).asc_nulls_last()`` are
-    accepted.  The key becomes the first column.
+    accepted.  ``bucket``, when given, must not decrease along the order and
+    should hold a bounded number of rows.  The key becomes the first column.
     """
+    if bucket is not None:
+        return _bucketed_key(df, order_by, key_name, bucket)
     spark = df.sparkSession
     checkpoint_dir(spark)
     order = [_as_sort(c) for c in order_by]
@@ -60,6 +71,25 @@ def dense_key(df: DataFrame, order_by: list, key_name: str,
     return keyed.select(key, *[F.col(c) for c in df.columns])
 
 
+def _bucketed_key(df: DataFrame, order_by: list, key_name: str, bucket: Column) -> DataFrame:
+    order = [_as_sort(c) for c in order_by]
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = tagged.withColumn("_rn", within).join(offsets, "_bucket")
+    key = (F.col("_offset") + F.col("_rn")).cast("bigint").alias(key_name)
+    return numbered.select(key, *[F.col(c) for c in df.columns])
+
+
+def position_bucket(order_col: str = ORDER_COLUMN, bits: int = 20) -> Column:
+    """Bucket of file order: the file and a range of ``2**bits`` stored positions."""
+    return F.struct(F.col(f"{order_col}.file").alias("file"),
+                    F.shiftright(F.col(f"{order_col}.pos"), bits).alias("block"))
+
+
 def file_positions(df: DataFrame, name: str = "position",
                    order_col: str = ORDER_COLUMN) -> DataFrame:
     """Add ``name``: 1-based position of each row over all files in file order.

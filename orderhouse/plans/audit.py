@@ -62,15 +62,21 @@ def constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
     primary_key: rows whose surrogate key is null or repeats an earlier value;
     foreign_key: non-null fact keys missing from their dimension (an anti
-    join); max_length: values longer than the column's limit.
+    join); max_length: values longer than the column's limit.  Each table's
+    key and length checks share one aggregate, so a table is scanned once.
     """
     parts = []
     for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        count = F.count(F.lit(1)) - F.count_distinct(F.col(key))
-        parts.append(df.agg(count.cast("bigint").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-            F.lit("primary_key").alias("check_name"), "violations"))
+        limits = MAX_LENGTHS.get(table, {})
+        checks = [(key, "primary_key",
+                   F.count(F.lit(1)) - F.count_distinct(F.col(key)))]
+        checks += [(c, "max_length", F.count_if(F.length(F.col(c)) > n)) for c, n in limits.items()]
+        counts = tables[table].agg(*[expr.cast("bigint").alias(f"_c{i}")
+                                     for i, (_, _, expr) in enumerate(checks)])
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.lit(check).alias("check_name"), F.col(f"_c{i}").alias("violations"))
+                for i, (column, check, _) in enumerate(checks)]
+        parts.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     fact = tables["fact_sales"]
     for column, dim in FOREIGN_KEYS.items():
         key = PRIMARY_KEYS[dim]
@@ -79,13 +85,6 @@ def constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit("fact_sales").alias("table_name"), F.lit(column).alias("column_name"),
             F.lit("foreign_key").alias("check_name"), "violations"))
-    for table, limits in MAX_LENGTHS.items():
-        df = tables[table]
-        counts = df.agg(*[F.count_if(F.length(F.col(c)) > n).alias(c) for c, n in limits.items()])
-        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                         F.lit("max_length").alias("check_name"),
-                         F.col(c).cast("bigint").alias("violations")) for c in limits]
-        parts.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     return _union(parts)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import month_name, region_of_state
 from orderhouse.operators import dense_key, keep_first, null_safe_join
+from orderhouse.operators.keys import position_bucket
 from orderhouse.plans.clean import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_ORDER_ITEMS_SQL,
@@ -51,7 +52,7 @@ def dim_customer(clean_customers: DataFrame) -> DataFrame:
         clean_customers.select("customer_id", "customer_city", "customer_state",
                                "customer_region", ORDER_COLUMN),
         ["customer_id"])
-    keyed = dense_key(firsts, [ORDER_COLUMN], "customer_key")
+    keyed = dense_key(firsts, [ORDER_COLUMN], "customer_key", bucket=position_bucket())
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
@@ -61,7 +62,7 @@ def dim_product(clean_products: DataFrame) -> DataFrame:
         clean_products.select("product_id", "product_category_name", "product_weight_g",
                               "weight_category", ORDER_COLUMN),
         ["product_id"])
-    keyed = dense_key(firsts, [ORDER_COLUMN], "product_key")
+    keyed = dense_key(firsts, [ORDER_COLUMN], "product_key", bucket=position_bucket())
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
@@ -69,7 +70,9 @@ def dim_date(clean_orders: DataFrame) -> DataFrame:
     """One row per distinct non-null purchase time, keyed chronologically."""
     times = (clean_orders.select(F.col("order_purchase_timestamp").alias("full_date"))
              .where(F.col("full_date").isNotNull()).distinct())
-    keyed = dense_key(times, ["full_date"], "date_key")
+    # A calendar day holds at most 86,400 distinct purchase seconds.
+    keyed = dense_key(times, ["full_date"], "date_key",
+                      bucket=F.unix_date(F.to_date("full_date")))
     ts = F.col("full_date")
     return keyed.select("date_key", "full_date", F.year(ts).alias("year"),
                         F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
@@ -131,7 +134,10 @@ def fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
 
 def fact_sales(lines: DataFrame) -> DataFrame:
     """Number the fact lines 1..N into ``sales_key``."""
-    return dense_key(lines, ["_lord"], "sales_key").select(*FACT_COLUMNS)
+    # Lines are bucketed by their order line's stored position; a bucket holds
+    # 2**16 order lines times the fan-out of their repeated orders and customers.
+    bucket = position_bucket("_lord._iord", bits=16)
+    return dense_key(lines, ["_lord"], "sales_key", bucket=bucket).select(*FACT_COLUMNS)
 
 
 def natural_key(*cols: str) -> F.Column:

@@ -7,7 +7,9 @@ contents are those of its latest recorded write, so
 * a reload replaces what readers see, but nothing already written is deleted;
 * a run that stops half way leaves its partial folders unrecorded, so readers
   keep seeing the previous complete load and a fresh run starts cleanly;
-* every load of a table is kept, which makes two loads easy to compare.
+* every load of a table is kept, which makes two loads easy to compare;
+* an incremental load appends a folder instead: the table is then its last
+  full write together with every folder appended after it.
 
 Pruning old runs is a retention decision left to the operator of the store.
 """
@@ -27,8 +29,12 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("mode", T.StringType()),
 ])
 
+REPLACE = "replace"
+APPEND = "append"
+
 
 def new_run_id() -> str:
     """A run id that sorts in creation order."""
@@ -90,10 +96,14 @@ class TableStore:
     def read_location(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def record(self, written: dict[str, tuple[str, int]]) -> None:
-        """Make written tables current, in one manifest append."""
+    def record(self, written: dict[str, tuple[str, int]], mode: str = REPLACE) -> None:
+        """Make written tables current, in one manifest append.
+
+        ``mode`` replace makes each folder the whole table; append adds the
+        folder to the table's current contents.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entries = [(t, self.run_id, path, rows, now) for t, (path, rows) in written.items()]
+        entries = [(t, self.run_id, path, rows, now, mode) for t, (path, rows) in written.items()]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self.manifest_path)
 
@@ -108,23 +118,34 @@ class TableStore:
 
     def current(self, table: str) -> dict | None:
         """Latest manifest entry of ``table`` as a dict, or None."""
+        entries = self.current_entries(table)
+        return entries[-1] if entries else None
+
+    def current_entries(self, table: str) -> list[dict]:
+        """The entries that make up ``table`` now: its last full write and later appends."""
         manifest = self.manifest()
         if manifest is None:
-            return None
-        latest = (manifest.where(F.col("table_name") == table)
-                  .orderBy(F.col("recorded_at").desc(), F.col("run_id").desc())
-                  .limit(1).collect())
-        return latest[0].asDict() if latest else None
+            return []
+        rows = [r.asDict() for r in manifest.where(F.col("table_name") == table)
+                .orderBy("recorded_at", "run_id").collect()]
+        start = max((i for i, r in enumerate(rows) if r["mode"] != APPEND), default=None)
+        return [] if start is None else rows[start:]
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """Current contents of ``table``."""
-        entry = self.current(table)
-        if entry is None:
+        entries = self.current_entries(table)
+        if not entries:
             raise LookupError(f"table {table!r} has never been written under {self.root}")
-        return self.spark.read.parquet(entry["location"])
+        return self.spark.read.parquet(*[e["location"] for e in entries])
+
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add the rows of ``df`` to ``table`` without rewriting what it holds."""
+        path, rows = self.write_unrecorded(table, df)
+        self.record({table: (path, rows)}, mode=APPEND)
+        return rows
 
     def history(self, table: str) -> DataFrame:
         """Every recorded write of ``table``, oldest first."""
