@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.plans import approx, audit, profile, quality, refresh
+from orderhouse.plans import approx, audit, profile, quality, refresh, risk
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
@@ -346,3 +346,10 @@ def approx_top_products(spark: SparkSession, source_dir: str,
     model = RetailModel(spark, source_dir)
     return approx.approx_top_products(model.report_lines(), model.report_dims["dim_product"],
                                       status, share)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders scored by the risk of delivery after the promised date."""
+    model = RetailModel(spark, source_dir)
+    return risk.late_delivery_risk(model.clean["shop_orders"], model.clean["order_items"],
+                                   model.clean["customers"])
