@@ -117,7 +117,7 @@ def delivery_performance(spark: SparkSession, source_dir: str,
 
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return RetailModel(spark, source_dir).raw
+    return RetailModel(spark, source_dir).plain
 
 
 def check_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,30 +219,32 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
 def clean_layer_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and mean line value; count and mean of delivery days."""
     model = RetailModel(spark, source_dir)
-    return profile.clean_layer_stats(model.clean["order_items"], model.clean["shop_orders"])
+    return profile.clean_layer_stats(model.clean_plain["order_items"],
+                                     model.clean_plain["shop_orders"])
 
 
 def category_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per weight band, order status, price band and region of the clean layer."""
-    return profile.category_frequencies(RetailModel(spark, source_dir).clean)
+    return profile.category_frequencies(RetailModel(spark, source_dir).clean_plain)
 
 
 def dimension_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchase time range, years present and number of distinct states."""
     model = RetailModel(spark, source_dir)
-    return profile.dimension_profile(model.clean["shop_orders"], model.clean["customers"])
+    return profile.dimension_profile(model.clean_plain["shop_orders"],
+                                     model.clean_plain["customers"])
 
 
 def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before and after each deduplication and join of the warehouse build."""
     model = RetailModel(spark, source_dir)
-    return audit.row_reconciliation(model.clean, model.report_lines(with_product=False))
+    return audit.row_reconciliation(model.clean_plain, model.report_lines(with_product=False))
 
 
 def fact_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines the fact multiplies through repeated orders or customers."""
     model = RetailModel(spark, source_dir)
-    return audit.fact_fanout(model.raw["order_items"], model.report_lines(with_product=False))
+    return audit.fact_fanout(model.plain["order_items"], model.report_lines(with_product=False))
 
 
 # --------------------------------------------------------------------- pipeline
@@ -259,7 +261,7 @@ def clean_layer_build(spark: SparkSession, source_dir: str,
                       store: TableStore | None = None) -> DataFrame:
     """Clean the four extracts and write them as the clean layer."""
     store = store or TableStore.in_warehouse_dir(spark)
-    return refresh.clean_layer_build(_raw_tables(spark, source_dir), store)
+    return refresh.clean_layer_build(RetailModel(spark, source_dir).raw, store)
 
 
 def warehouse_load(spark: SparkSession, source_dir: str,
@@ -315,7 +317,7 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str,
     store = store or TableStore.in_warehouse_dir(spark)
     model = RetailModel(spark, source_dir)
     accepted, quarantined = orders_plan.quarantine_split(
-        model.stored["shop_orders"], model.raw["customers"], as_of)
+        model.stored["shop_orders"], model.plain["customers"], as_of)
     store.write("orders_accepted", accepted)
     store.write("orders_quarantined", quarantined)
     return store.read("orders_quarantined")

@@ -50,13 +50,17 @@ class RetailModel:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        # With file order (``_ord``), for jobs that need "first" or positions.
         self.raw = _LazyTables(lambda t: read_raw(spark, source_dir, t))
         self.stored = _LazyTables(lambda t: read_raw(spark, source_dir, t, normalize=False))
         self.clean = _LazyTables(lambda t: clean_plan.CLEANERS[t](self.raw[t]))
+        # Without it: the scan then skips the stored row index altogether.
+        self.plain = _LazyTables(lambda t: read_raw(spark, source_dir, t, with_order=False))
+        self.clean_plain = _LazyTables(lambda t: clean_plan.CLEANERS[t](self.plain[t]))
 
     def clean_table(self, table: str) -> DataFrame:
-        """One clean table without the internal order column."""
-        return self.clean[table].drop("_ord")
+        """One clean table, without file order."""
+        return self.clean_plain[table]
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
@@ -75,7 +79,7 @@ class RetailModel:
     @cached_property
     def report_dims(self) -> dict[str, DataFrame]:
         """Dimensions keyed by natural keys: same joins and groups, nothing numbered."""
-        return star.natural_dimensions(self.clean)
+        return star.natural_dimensions(self.clean, self.clean_plain)
 
     def report_lines(self, with_product: bool = True) -> DataFrame:
         """Fact lines keyed like ``report_dims``, for reports and audits.
@@ -88,6 +92,6 @@ class RetailModel:
         if key not in cache:
             dim_product = self.report_dims["dim_product"] if with_product else None
             cache[key] = star.natural_fact_lines(
-                self.clean["order_items"], self.clean["shop_orders"], self.clean["customers"],
-                dim_product)
+                self.clean_plain["order_items"], self.clean_plain["shop_orders"],
+                self.clean_plain["customers"], dim_product)
         return cache[key]

@@ -156,12 +156,13 @@ def natural_key(*cols: str) -> F.Column:
 class _NaturalDimensions(dict):
     """Natural-key dimensions, each planned on first access."""
 
-    def __init__(self, clean: dict[str, DataFrame]):
+    def __init__(self, clean: dict[str, DataFrame], plain: dict[str, DataFrame] | None = None):
         super().__init__()
         self._clean = clean
+        self._plain = plain if plain is not None else clean
 
     def __missing__(self, name: str) -> DataFrame:
-        clean = self._clean
+        clean, plain = self._clean, self._plain
         if name == "dim_customer":
             firsts = keep_first(clean["customers"].select(
                 "customer_id", "customer_city", "customer_state", "customer_region",
@@ -176,7 +177,7 @@ class _NaturalDimensions(dict):
                                   *DIM_PRODUCT_COLUMNS[1:])
         elif name == "dim_date":
             ts = F.col("full_date")
-            times = (clean["shop_orders"]
+            times = (plain["shop_orders"]
                      .select(F.col("order_purchase_timestamp").alias("full_date"))
                      .where(ts.isNotNull()).distinct())
             value = times.select(ts.cast("string").alias("date_key"), "full_date",
@@ -184,7 +185,7 @@ class _NaturalDimensions(dict):
                                  F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"),
                                  month_name(ts).alias("month_name"))
         elif name == "dim_location":
-            pairs = clean["customers"].select("customer_city", "customer_state").distinct()
+            pairs = plain["customers"].select("customer_city", "customer_state").distinct()
             value = pairs.select(
                 natural_key("customer_city", "customer_state").alias("location_key"),
                 "customer_city", "customer_state",
@@ -195,14 +196,17 @@ class _NaturalDimensions(dict):
         return value
 
 
-def natural_dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def natural_dimensions(clean: dict[str, DataFrame],
+                       plain: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Dimensions keyed by their natural key, for reports: nothing is numbered.
 
     Attributes are those of the numbered dimensions (first row per id in file
     order, distinct purchase times, distinct locations); only the key differs.
-    Each dimension is planned only when a report asks for it.
+    Each dimension is planned only when a report asks for it.  ``plain``
+    holds the same clean tables without file order, for the dimensions that
+    do not need it.
     """
-    return _NaturalDimensions(clean)
+    return _NaturalDimensions(clean, plain)
 
 
 def natural_fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
