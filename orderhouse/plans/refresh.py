@@ -114,11 +114,11 @@ def warehouse_load(clean: dict[str, DataFrame], store: TableStore) -> DataFrame:
     dims = star.build_dimensions(clean)
     written: dict[str, tuple[str, int]] = {}
     for name in WAREHOUSE_TABLES[:-1]:
-        written[name] = store.write_unrecorded(name, dims[name])
+        written[name] = store.write_unrecorded(name, dims[name].to(star.WAREHOUSE_SCHEMAS[name]))
     loaded = {name: store.read_location(path) for name, (path, _) in written.items()}
 
     lines = star.fact_lines(clean["order_items"], clean["shop_orders"], clean["customers"], loaded)
-    fact = star.fact_sales(lines)
+    fact = star.fact_sales(lines).to(star.WAREHOUSE_SCHEMAS["fact_sales"])
     written["fact_sales"] = store.write_unrecorded("fact_sales", fact)
     loaded["fact_sales"] = store.read_location(written["fact_sales"][0])
 
@@ -129,6 +129,24 @@ def warehouse_load(clean: dict[str, DataFrame], store: TableStore) -> DataFrame:
                    [("table_name", T.StringType()), ("rows", T.LongType())])
 
 
+def create_star_schema(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Publish the five warehouse tables empty, with their declared types.
+
+    The fact is published first and the dimensions after it, the reverse of a
+    load, as tables that refer to others are dropped before them.  Returns
+    table_name, column_name and data_type of every column.
+    """
+    written = {}
+    for name in reversed(WAREHOUSE_TABLES):
+        empty = spark.createDataFrame([], star.WAREHOUSE_SCHEMAS[name])
+        written[name] = store.write_unrecorded(name, empty)
+    store.record(written)
+    rows = [(name, f.name, f.dataType.simpleString())
+            for name in WAREHOUSE_TABLES for f in star.WAREHOUSE_SCHEMAS[name].fields]
+    return _counts(spark, rows, [("table_name", T.StringType()), ("column_name", T.StringType()),
+                                 ("data_type", T.StringType())])
+
+
 def read_warehouse(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in WAREHOUSE_TABLES}
 

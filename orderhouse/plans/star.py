@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderhouse.functions import month_name, region_of_state
 from orderhouse.operators import dense_key, keep_first, null_safe_join
@@ -45,6 +46,32 @@ FACT_COLUMNS = ["sales_key", "order_id", "order_item_id", "customer_key", "produ
                 "order_status", "delivery_time_days"]
 FACT_LINE_COLUMNS = FACT_COLUMNS[1:]
 
+_S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# Declared types of the warehouse tables; text limits are checked by
+# ``audit.constraint_checks`` before a load is published.
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "dim_customer": _schema(("customer_key", _L), ("customer_id", _S), ("customer_city", _S),
+                            ("customer_state", _S), ("customer_region", _S)),
+    "dim_product": _schema(("product_key", _L), ("product_id", _S),
+                           ("product_category_name", _S), ("product_weight_g", _D),
+                           ("weight_category", _S)),
+    "dim_date": _schema(("date_key", _L), ("full_date", T.TimestampNTZType()), ("year", _I),
+                        ("month", _I), ("day", _I), ("hour", _I), ("month_name", _S)),
+    "dim_location": _schema(("location_key", _L), ("customer_city", _S), ("customer_state", _S),
+                            ("customer_region", _S)),
+    "fact_sales": _schema(("sales_key", _L), ("order_id", _S), ("order_item_id", _I),
+                          ("customer_key", _L), ("product_key", _L), ("date_key", _L),
+                          ("location_key", _L), ("price", _D), ("freight_value", _D),
+                          ("total_amount", _D), ("order_status", _S),
+                          ("delivery_time_days", _D)),
+}
+
 
 def dim_customer(clean_customers: DataFrame) -> DataFrame:
     """One row per customer id (null is one id): its first row in file order."""

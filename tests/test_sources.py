@@ -88,3 +88,15 @@ def test_store_unrecorded_write_is_invisible(spark):
     store.write("t", spark.range(2))
     store.for_new_run().write_unrecorded("t", spark.range(9))
     assert store.read("t").count() == 2
+
+
+def test_create_star_schema_publishes_typed_empty_tables(spark):
+    from orderhouse.plans import refresh, star
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    columns = refresh.create_star_schema(spark, store).collect()
+    assert len(columns) == sum(len(s.fields) for s in star.WAREHOUSE_SCHEMAS.values())
+    for name, schema in star.WAREHOUSE_SCHEMAS.items():
+        table = store.read(name)
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema.fields] == \
+               [(f.name, f.dataType) for f in schema.fields]
