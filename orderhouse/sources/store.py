@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,12 @@ REPLACE = "replace"
 APPEND = "append"
 
 
+# Root folder -> table -> entries this process published, shared by every store
+# on that root.  Another process's later publication is seen through the
+# manifest once this process has not published the table itself.
+_PUBLISHED: dict[str, dict[str, list[dict]]] = {}
+
+
 def new_run_id() -> str:
     """A run id that sorts in creation order."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -50,6 +56,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
         self._writes: dict[str, int] = {}
+        # Entries published by this process under the same root, so reading
+        # them back needs no manifest lookup.
+        self._published = _PUBLISHED.setdefault(self.root, {})
 
     @classmethod
     def in_warehouse_dir(cls, spark: SparkSession, name: str = "orderhouse",
@@ -89,9 +98,9 @@ class TableStore:
         self._writes[table] = self._writes.get(table, 0) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return path, rows
+        written = Observation(f"rows_{table}_{self._writes[table]}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, int(written.get["rows"])
 
     def read_location(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
@@ -106,6 +115,15 @@ class TableStore:
         entries = [(t, self.run_id, path, rows, now, mode) for t, (path, rows) in written.items()]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self.manifest_path)
+        for t, path, rows, _, when, how in [(e[0], e[2], e[3], e[1], e[4], e[5]) for e in entries]:
+            entry = {"table_name": t, "run_id": self.run_id, "location": path, "rows": rows,
+                     "recorded_at": when, "mode": how}
+            if how == APPEND and t in self._published:
+                self._published[t].append(entry)
+            elif how == APPEND:
+                self._published.pop(t, None)
+            else:
+                self._published[t] = [entry]
 
     def _record(self, table: str, path: str, rows: int) -> None:
         self.record({table: (path, rows)})
@@ -123,6 +141,8 @@ class TableStore:
 
     def current_entries(self, table: str) -> list[dict]:
         """The entries that make up ``table`` now: its last full write and later appends."""
+        if table in self._published:
+            return list(self._published[table])
         manifest = self.manifest()
         if manifest is None:
             return []
