@@ -84,7 +84,8 @@ def _report(name: str, spark: SparkSession, source_dir: str, **params) -> DataFr
 def monthly_revenue(spark: SparkSession, source_dir: str,
                     status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
     """Revenue, orders, mean line value and lines sold per purchase month."""
-    return _report("monthly_revenue", spark, source_dir, status=status)
+    lines = RetailModel(spark, source_dir).report_lines(with_product=False)
+    return report_plan.monthly_revenue_of_lines(lines, status)
 
 
 def top_products(spark: SparkSession, source_dir: str,
@@ -96,7 +97,8 @@ def top_products(spark: SparkSession, source_dir: str,
 def revenue_by_region(spark: SparkSession, source_dir: str,
                       status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
     """Revenue, orders, distinct customers and mean line value per region and state."""
-    return _report("revenue_by_region", spark, source_dir, status=status)
+    lines = RetailModel(spark, source_dir).report_lines(with_product=False)
+    return report_plan.revenue_by_region_of_lines(lines, status)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str,
@@ -108,7 +110,8 @@ def revenue_by_category(spark: SparkSession, source_dir: str,
 def delivery_performance(spark: SparkSession, source_dir: str,
                          status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
     """Whole-day delivery time per region, fastest region first."""
-    return _report("delivery_performance", spark, source_dir, status=status)
+    lines = RetailModel(spark, source_dir).report_lines(with_product=False)
+    return report_plan.delivery_performance_of_lines(lines, status)
 
 
 
@@ -329,17 +332,15 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str,
 def approx_unique_customers_by_region(spark: SparkSession, source_dir: str,
                                       status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
     """Distinct customers per region and state of delivered lines, within 5%."""
-    model = RetailModel(spark, source_dir)
-    return approx.approx_unique_customers_by_region(
-        model.report_lines(with_product=False), model.report_dims["dim_location"], status)
+    lines = RetailModel(spark, source_dir).report_lines(with_product=False)
+    return approx.approx_unique_customers_by_region(report_plan.located_lines(lines, status))
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str,
                               status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
     """Median and 90th-percentile delivery days per region, within a 1% rank error."""
-    model = RetailModel(spark, source_dir)
-    return approx.approx_delivery_quantiles(
-        model.report_lines(with_product=False), model.report_dims["dim_location"], status)
+    lines = RetailModel(spark, source_dir).report_lines(with_product=False)
+    return approx.approx_delivery_quantiles(report_plan.located_lines(lines, status))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str,

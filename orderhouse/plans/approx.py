@@ -23,22 +23,17 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 1000
 
 
-def approx_unique_customers_by_region(fact: DataFrame, dim_location: DataFrame,
-                                      status: str = DEFAULT_STATUS) -> DataFrame:
-    lines = fact.where((F.col("order_status") == status) & F.col("location_key").isNotNull())
-    joined = lines.join(dim_location.select("location_key", "customer_region", "customer_state"),
-                        "location_key")
-    return (joined.groupBy("customer_region", "customer_state")
+def approx_unique_customers_by_region(located: DataFrame) -> DataFrame:
+    """Over lines with their location's region and state (``reports.located_lines``)."""
+    return (located.groupBy("customer_region", "customer_state")
             .agg(F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("double")
                  .alias("unique_customers_estimate"),
                  F.count(F.lit(1)).alias("total_items")))
 
 
-def approx_delivery_quantiles(fact: DataFrame, dim_location: DataFrame,
-                              status: str = DEFAULT_STATUS) -> DataFrame:
-    lines = fact.where((F.col("order_status") == status) & F.col("location_key").isNotNull()
-                       & (F.col("delivery_time_days") > 0))
-    joined = lines.join(dim_location.select("location_key", "customer_region"), "location_key")
+def approx_delivery_quantiles(located: DataFrame) -> DataFrame:
+    """Over lines with their location's region (``reports.located_lines``)."""
+    joined = located.where(F.col("delivery_time_days") > 0)
     quantiles = F.percentile_approx("delivery_time_days", [0.5, 0.9], QUANTILE_ACCURACY)
     grouped = joined.groupBy("customer_region").agg(
         F.count(F.lit(1)).alias("total_deliveries"), quantiles.alias("_q"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions import exact_sum, rounded_mean
+from orderhouse.functions import exact_sum, month_name, region_of_state, rounded_mean
 from orderhouse.plans.clean import REGION_SQL
 from orderhouse.plans.star import FACT_LINES_SQL
 
@@ -37,6 +37,24 @@ def monthly_revenue(fact: DataFrame, dim_date: DataFrame, status: str = DEFAULT_
     """Revenue, orders, mean line value and lines sold per purchase month."""
     lines = _status_lines(fact, status, "date_key").join(
         dim_date.select("date_key", "year", "month", "month_name"), "date_key")
+    return _monthly(lines)
+
+
+def monthly_revenue_of_lines(lines: DataFrame, status: str = DEFAULT_STATUS) -> DataFrame:
+    """``monthly_revenue`` over natural-key lines: the month comes from the purchase time.
+
+    A date dimension's attributes are functions of its key, so joining it is
+    the same as deriving them on the line; this saves a fact-sized join
+    against a dimension that grows with the number of distinct purchase times.
+    """
+    ts = F.col("purchase_time")
+    dated = _status_lines(lines, status, "purchase_time").select(
+        "*", F.year(ts).alias("year"), F.month(ts).alias("month"),
+        month_name(ts).alias("month_name"))
+    return _monthly(dated)
+
+
+def _monthly(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("year", "month", "month_name")
             .agg(_rounded_total("total_amount").alias("total_revenue"),
                  F.count_distinct("order_id").alias("total_orders"),
@@ -68,6 +86,26 @@ def revenue_by_region(fact: DataFrame, dim_location: DataFrame,
     """Revenue, orders, distinct customers and mean line value per region and state."""
     lines = _status_lines(fact, status, "location_key").join(
         dim_location.select("location_key", "customer_region", "customer_state"), "location_key")
+    return _by_region(lines)
+
+
+def located_lines(lines: DataFrame, status: str = DEFAULT_STATUS) -> DataFrame:
+    """Natural-key lines with a known location, with its state and region.
+
+    A location's region is a function of its state, so no dimension join is
+    needed once the line carries the matched customer's state.
+    """
+    state = F.col("location_state")
+    return _status_lines(lines, status, "location_key").select(
+        "*", state.alias("customer_state"), region_of_state(state).alias("customer_region"))
+
+
+def revenue_by_region_of_lines(lines: DataFrame, status: str = DEFAULT_STATUS) -> DataFrame:
+    """``revenue_by_region`` over natural-key lines."""
+    return _by_region(located_lines(lines, status))
+
+
+def _by_region(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("customer_region", "customer_state")
             .agg(_rounded_total("total_amount").alias("total_revenue"),
                  F.count_distinct("order_id").alias("total_orders"),
@@ -101,8 +139,17 @@ def delivery_performance(fact: DataFrame, dim_location: DataFrame,
     left out, as the day count must be above 0.
     """
     lines = (_status_lines(fact, status, "location_key")
-             .where(F.col("delivery_time_days") > 0)
              .join(dim_location.select("location_key", "customer_region"), "location_key"))
+    return _delivery(lines)
+
+
+def delivery_performance_of_lines(lines: DataFrame, status: str = DEFAULT_STATUS) -> DataFrame:
+    """``delivery_performance`` over natural-key lines."""
+    return _delivery(located_lines(lines, status))
+
+
+def _delivery(lines: DataFrame) -> DataFrame:
+    lines = lines.where(F.col("delivery_time_days") > 0)
     return (lines.groupBy("customer_region")
             .agg(rounded_mean(F.col("delivery_time_days"), 1).alias("avg_delivery_days"),
                  F.min("delivery_time_days").alias("min_delivery_days"),

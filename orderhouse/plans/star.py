@@ -243,16 +243,20 @@ def natural_fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
     The customer and location keys come straight from the matched customer
     row; the date key is the purchase time; only the product lookup needs a
     join, to tell known products from unknown ones.  Without ``dim_product``
-    the product key is left null.
+    the product key is left null.  The lines also carry ``purchase_time`` and
+    ``location_state``, the attributes the date and location dimensions derive
+    from their keys, so reports by month or region need no dimension join.
     """
     items = clean_order_items.select(
         "order_id", "order_item_id", "product_id", "price", "freight_value", "total_amount")
     orders = clean_orders.select(
         "order_id", "customer_id", "order_status", "delivery_time_days",
+        F.col("order_purchase_timestamp").alias("purchase_time"),
         F.col("order_purchase_timestamp").cast("string").alias("date_key"))
     customers = clean_customers.select(
         "customer_id", natural_key("customer_id").alias("customer_key"),
-        natural_key("customer_city", "customer_state").alias("location_key"))
+        natural_key("customer_city", "customer_state").alias("location_key"),
+        F.col("customer_state").alias("location_state"))
     unknown = clean_customers.where(F.col("customer_city").isNull()
                                     & F.col("customer_state").isNull())
     unknown_location = unknown.agg(F.max(natural_key("customer_city", "customer_state"))).scalar()
@@ -266,7 +270,8 @@ def natural_fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
     return lines.select(
         "order_id", "order_item_id", "customer_key", "product_key", "date_key",
         F.coalesce(F.col("location_key"), unknown_location).alias("location_key"),
-        "price", "freight_value", "total_amount", "order_status", "delivery_time_days")
+        "price", "freight_value", "total_amount", "order_status", "delivery_time_days",
+        "purchase_time", "location_state")
 
 
 def build_dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:

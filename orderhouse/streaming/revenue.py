@@ -91,8 +91,7 @@ class StreamingMonthlyRevenue:
         ids = orders.select(F.col("order_id").alias("_id")).distinct()
         items = items.join(ids, items["order_id"].eqNullSafe(ids["_id"]), "left_semi")
         lines = star.natural_fact_lines(items, orders, self.customers, None)
-        dims = star.natural_dimensions({"shop_orders": orders})
-        fresh = reports.monthly_revenue(lines, dims["dim_date"], self.status)
+        fresh = reports.monthly_revenue_of_lines(lines, self.status)
         previous = self.current()
         if previous is not None:
             kept = previous.where(~F.struct("year", "month").isin(*keys))
