@@ -23,8 +23,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderhouse.plans import audit, quality, star
@@ -43,17 +42,12 @@ def _counts(spark: SparkSession, rows: list[tuple], columns: list[tuple[str, T.D
 
 
 def stage_raw_tables(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    """Copy the extracts into staging tables; returns table_name, rows_read, rows_written.
-
-    Rows read are counted while the same scan is written, so staging reads
-    each extract once.
-    """
+    """Copy the extracts into staging tables; returns table_name, rows_read, rows_written."""
     results = []
     for table in RAW_TABLES:
-        read = Observation(f"read_{table}")
-        raw = read_raw(spark, source_dir, table).observe(read, F.count(F.lit(1)).alias("rows"))
+        raw = read_raw(spark, source_dir, table)
         rows_written = store.write(STAGED_NAMES[table], raw)
-        results.append((table, int(read.get["rows"]), rows_written))
+        results.append((table, raw.count(), rows_written))
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_read", T.LongType()),
                                     ("rows_written", T.LongType())])
 
@@ -90,18 +84,13 @@ def save_report_text(spark: SparkSession, rows: list, store: TableStore,
 
 
 def clean_layer_build(sources: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Clean the four tables and write them; returns table_name, rows_in, rows_out.
-
-    Rows in are counted on the source side of the same pass that writes the
-    clean table.
-    """
+    """Clean the four tables and write them; returns table_name, rows_in, rows_out."""
     spark = next(iter(sources.values())).sparkSession
     results = []
     for table in RAW_TABLES:
-        rows_in = Observation(f"clean_in_{table}")
-        source = sources[table].observe(rows_in, F.count(F.lit(1)).alias("rows"))
+        source = sources[table]
         rows_out = store.write(CLEAN_TABLE_NAMES[table], CLEANERS[table](source))
-        results.append((CLEAN_TABLE_NAMES[table], int(rows_in.get["rows"]), rows_out))
+        results.append((CLEAN_TABLE_NAMES[table], source.count(), rows_out))
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_in", T.LongType()),
                                     ("rows_out", T.LongType())])
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,9 +98,11 @@ class TableStore:
         self._writes[table] = self._writes.get(table, 0) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        written = Observation(f"rows_{table}_{self._writes[table]}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return path, int(written.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        # A Parquet count reads footers only.  (``DataFrame.observe`` would
+        # save this job, but it leaves the session unserialisable for
+        # Spark ML tasks that capture it.)
+        return path, self.spark.read.parquet(path).count()
 
     def read_location(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)

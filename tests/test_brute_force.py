@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 from orderhouse import jobs
 
 MISSING = "\x00missing"

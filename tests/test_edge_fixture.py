@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from orderhouse import jobs
 
 EST = "2017-02-01 00:00:00"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of, sql_rows
+from helpers import assert_same_rows, duck, rows_of, sql_rows
 from orderhouse import jobs
 from orderhouse.plans import clean, quality, reports, star
 
