@@ -73,8 +73,7 @@ def new_members(dims: dict[str, DataFrame], clean_batch: dict[str, DataFrame]) -
     pairs = clean_batch["customers"].select("customer_city", "customer_state").distinct()
     pairs = null_safe_join(pairs, dims["dim_location"].select("customer_city", "customer_state"),
                            ["customer_city", "customer_state"], "left_anti")
-    pairs = dense_key(pairs, [F.col("customer_state").asc_nulls_last(),
-                              F.col("customer_city").asc_nulls_last()], "location_key")
+    pairs = dense_key(pairs, star.location_order(), "location_key", bucket=star.location_bucket())
     locations = pairs.select("location_key", "customer_city", "customer_state",
                              region_of_state(F.col("customer_state")).alias("customer_region"))
 

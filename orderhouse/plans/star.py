@@ -106,11 +106,25 @@ def dim_date(clean_orders: DataFrame) -> DataFrame:
                         F.hour(ts).alias("hour"), month_name(ts).alias("month_name"))
 
 
+def location_order() -> list[F.Column]:
+    """Key order of locations: state, then city, each ascending with nulls last."""
+    return [F.col("customer_state").asc_nulls_last(), F.col("customer_city").asc_nulls_last()]
+
+
+def location_bucket() -> F.Column:
+    """One bucket per state, in key order (null state last).
+
+    A bucket holds the distinct cities of one state: bounded by geography,
+    not by the number of customers.
+    """
+    state = F.col("customer_state")
+    return F.struct(state.isNull().alias("missing"), state.alias("state"))
+
+
 def dim_location(clean_customers: DataFrame) -> DataFrame:
     """One row per distinct cleaned (city, state), keyed by state then city, nulls last."""
     pairs = clean_customers.select("customer_city", "customer_state").distinct()
-    keyed = dense_key(pairs, [F.col("customer_state").asc_nulls_last(),
-                              F.col("customer_city").asc_nulls_last()], "location_key")
+    keyed = dense_key(pairs, location_order(), "location_key", bucket=location_bucket())
     return keyed.select("location_key", "customer_city", "customer_state",
                         region_of_state(F.col("customer_state")).alias("customer_region"))
 
