@@ -63,13 +63,18 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 2) -> DataFrame:
 
 
 def clean_layer_stats(clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
-    """Total and mean line value; count and mean of delivery days."""
+    """Total and mean line value; count and mean of delivery days.
+
+    The line total is an exact decimal sum, and the mean divides it by the
+    count, so neither depends on the order rows are added in.  Day counts are
+    whole numbers, whose double sum is exact anyway.
+    """
     orders = clean_orders.agg(F.struct(
         F.count("delivery_time_days").alias("delivery_days_count"),
         F.avg("delivery_time_days").alias("mean_delivery_days"))).scalar()
     return clean_items.agg(
         F.coalesce(exact_sum(F.col("total_amount")), F.lit(0.0)).alias("total_item_value"),
-        F.avg("total_amount").alias("mean_item_value")).select(
+        (exact_sum(F.col("total_amount")) / F.count("total_amount")).alias("mean_item_value")).select(
         "total_item_value", "mean_item_value", orders.alias("_orders")).select(
         "total_item_value", "mean_item_value", "_orders.*")
 
