@@ -356,3 +356,11 @@ def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     model = RetailModel(spark, source_dir)
     return risk.late_delivery_risk(model.clean["shop_orders"], model.clean["order_items"],
                                    model.clean["customers"])
+
+
+def delivery_estimate_accuracy(spark: SparkSession, source_dir: str,
+                               status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Delivered orders against their promised date, per customer region."""
+    model = RetailModel(spark, source_dir)
+    return report_plan.delivery_estimate_accuracy(model.clean_plain["shop_orders"],
+                                                  model.report_dims["dim_customer"], status)

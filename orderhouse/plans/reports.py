@@ -17,7 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions import exact_sum, month_name, region_of_state, rounded_mean
+from orderhouse.functions import (
+    exact_sum,
+    floored_days,
+    month_name,
+    region_of_state,
+    rounded_mean,
+)
 from orderhouse.plans.clean import REGION_SQL
 from orderhouse.plans.star import FACT_LINES_SQL
 
@@ -224,3 +230,39 @@ WHERE order_status = 'Delivered' AND has_location AND delivery_time_days > 0
 GROUP BY 1
 ORDER BY avg_delivery_days ASC NULLS LAST, customer_region ASC NULLS LAST
 """
+
+
+def delivery_estimate_accuracy(clean_orders: DataFrame, dim_customer: DataFrame,
+                               status: str = DEFAULT_STATUS) -> DataFrame:
+    """How delivered orders compare with their promised date, per customer region.
+
+    One row per order row with the given status whose purchase, delivery and
+    promised dates all parse.  ``days_vs_promise`` is whole 24-hour periods
+    from the promised date to the delivery, floored (negative is early); an
+    order is late when it arrives on a later calendar day than promised.
+    The region is that of the customer's first recorded address
+    (``dim_customer``); an unknown customer counts under Unknown.  Mean days
+    are rounded half away from zero to 1 place, the late share to 4.
+    """
+    delivered = F.col("order_delivered_customer_date")
+    promised = F.col("order_estimated_delivery_date")
+    orders = clean_orders.where((F.col("order_status") == F.lit(status))
+                                & F.col("order_purchase_timestamp").isNotNull()
+                                & delivered.isNotNull() & promised.isNotNull())
+    regions = dim_customer.select("customer_id", "customer_region")
+    joined = orders.join(regions, orders["customer_id"].eqNullSafe(regions["customer_id"]),
+                         "left").select(
+        F.coalesce(F.col("customer_region"), F.lit("Unknown")).alias("customer_region"),
+        floored_days(promised, delivered).alias("days_vs_promise"),
+        (F.to_date(delivered) > F.to_date(promised)).alias("late"))
+    grouped = joined.groupBy("customer_region").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("late").alias("late_orders"),
+        rounded_mean(F.col("days_vs_promise"), 1).alias("mean_days_vs_promise"),
+        F.min("days_vs_promise").alias("earliest_days"),
+        F.max("days_vs_promise").alias("latest_days"))
+    share = F.round(F.col("late_orders").cast("decimal(20,0)") / F.col("orders"), 4)
+    return (grouped.select("customer_region", "orders", "late_orders",
+                           share.cast("double").alias("late_share"), "mean_days_vs_promise",
+                           "earliest_days", "latest_days")
+            .orderBy(F.col("late_share").desc(), F.col("customer_region")))

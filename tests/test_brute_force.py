@@ -354,3 +354,32 @@ def test_duplicate_key_details(spark, case):
             expected.append((table, value, len(rows), len(set(rows))))
     expected.sort(key=lambda r: (r[0], -r[2], r[1] is None, r[1] or ""))
     assert_same_rows(rows_of(jobs.duplicate_key_details(spark, source)), expected, ordered=True)
+
+
+def test_delivery_estimate_accuracy(spark, case):
+    source, model = case
+    regions = {(c["customer_id"] or MISSING): c["customer_region"]
+               for c in model.firsts(model.customers, "customer_id")}
+    groups = {}
+    for r in _load(source, "shop_orders"):
+        status = _title(_none(r["order_status"]))
+        p = _parse(r["order_purchase_timestamp"])
+        d = _parse(r["order_delivered_customer_date"])
+        e = _parse(r["order_estimated_delivery_date"])
+        if status != "Delivered" or p is None or d is None or e is None:
+            continue
+        region = regions.get(_none(r["customer_id"]) or MISSING, "Unknown")
+        g = groups.setdefault(region, [])
+        g.append((math.floor((d - e).total_seconds() / 86400), d.date() > e.date()))
+    expected = []
+    for region, rows in groups.items():
+        days = [x for x, _ in rows]
+        s, n = sum(days) * 10, len(days)
+        q = (2 * abs(s) + n) // (2 * n)
+        late = sum(1 for _, x in rows if x)
+        share = float(f"{late / n:.4f}")
+        expected.append((region, n, late, share, (q if s >= 0 else -q) / 10,
+                         float(min(days)), float(max(days))))
+    expected.sort(key=lambda r: (-r[3], r[0]))
+    assert_same_rows(rows_of(jobs.delivery_estimate_accuracy(spark, source)), expected,
+                     ordered=True)
