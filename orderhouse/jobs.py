@@ -18,6 +18,7 @@ from orderhouse.plans import approx, audit, profile, quality, refresh, risk
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
+from orderhouse.sources.raw import RAW_TABLES, read_stored, stored_columns
 from orderhouse.sources.store import TableStore
 
 # ----------------------------------------------------------------- clean layer
@@ -134,9 +135,10 @@ def check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Impossible weights, prices and freight values (3 rules)."""
+    """Impossible weights, prices and freight values (3 rules; no weight rule without weights)."""
     tables = _raw_tables(spark, source_dir)
-    return quality.rule_counts(tables, quality.numeric_range_rules(tables["products"]))
+    has_weight = "product_weight_g" in stored_columns(spark, source_dir, "products")
+    return quality.rule_counts(tables, quality.numeric_range_rules(include_weight=has_weight))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,7 +167,9 @@ def data_quality_report(spark: SparkSession, source_dir: str,
                         store: TableStore | None = None) -> DataFrame:
     """All 24 rules in order, saved with a readable report; failures never stop anything."""
     store = store or TableStore.in_warehouse_dir(spark)
-    report, _ = refresh.run_quality_report(_raw_tables(spark, source_dir), store, as_of)
+    has_weight = "product_weight_g" in stored_columns(spark, source_dir, "products")
+    report, _ = refresh.run_quality_report(_raw_tables(spark, source_dir), store, as_of,
+                                           include_weight=has_weight)
     return report
 
 
@@ -174,7 +178,9 @@ def quality_report_text(spark: SparkSession, source_dir: str,
                         store: TableStore | None = None) -> DataFrame:
     """Write the readable quality report and return its lines."""
     store = store or TableStore.in_warehouse_dir(spark)
-    rows = quality.quality_report(_raw_tables(spark, source_dir), as_of).collect()
+    has_weight = "product_weight_g" in stored_columns(spark, source_dir, "products")
+    rows = quality.quality_report(_raw_tables(spark, source_dir), as_of,
+                                  include_weight=has_weight).collect()
     path = refresh.save_report_text(spark, rows, store)
     return spark.read.text(path)
 
@@ -206,7 +212,7 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_preview(spark: SparkSession, source_dir: str, show: bool = True,
                     n: int = 2) -> DataFrame:
     """Shape of each extract; also prints its first rows in file order."""
-    stored = RetailModel(spark, source_dir).stored
+    stored = {t: read_stored(spark, source_dir, t) for t in RAW_TABLES}
     if show:
         for name, df in stored.items():
             print(f"--- {name}: first {n} rows ---")
@@ -216,7 +222,7 @@ def extract_preview(spark: SparkSession, source_dir: str, show: bool = True,
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
     """The first n rows of each extract in file order, values as text."""
-    return profile.preview_rows(RetailModel(spark, source_dir).stored, n)
+    return profile.preview_rows({t: read_stored(spark, source_dir, t) for t in RAW_TABLES}, n)
 
 
 def clean_layer_stats(spark: SparkSession, source_dir: str) -> DataFrame:

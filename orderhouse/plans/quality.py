@@ -69,10 +69,14 @@ def duplicate_rules() -> list[Rule]:
     return [duplicate_rule(t, keys) for t, keys in TABLE_KEYS.items()]
 
 
-def numeric_range_rules(products: DataFrame | None = None) -> list[Rule]:
-    """Weight at or below 0 (only when the column exists), price at or below 0, freight below 0."""
+def numeric_range_rules(include_weight: bool = True) -> list[Rule]:
+    """Weight at or below 0, price at or below 0, freight below 0.
+
+    ``include_weight=False`` leaves the weight rule out, for extracts whose
+    files carry no weight column.
+    """
     rules = []
-    if products is None or "product_weight_g" in products.columns:
+    if include_weight:
         rules.append(predicate_rule("products", "weight_not_positive", "product_weight_g",
                                     lambda: F.col("product_weight_g") <= 0))
     rules += [
@@ -111,16 +115,17 @@ def date_range_rules() -> list[Rule]:
     ]
 
 
-def all_rules(tables: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> list[Rule]:
-    """The 24 rules in report order."""
-    return (null_rules() + duplicate_rules() + numeric_range_rules(tables.get("products"))
+def all_rules(as_of: _dt.datetime = DEFAULT_AS_OF, include_weight: bool = True) -> list[Rule]:
+    """The 24 rules in report order (23 without the weight rule)."""
+    return (null_rules() + duplicate_rules() + numeric_range_rules(include_weight)
             + accepted_values_rules() + parseable_date_rules() + future_date_rules(as_of)
             + date_range_rules())
 
 
-def quality_report(tables: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF,
+                   include_weight: bool = True) -> DataFrame:
     """All rules: rule_order, table_name, rule, columns, violations, passed."""
-    return run_rules(tables, all_rules(tables, as_of))
+    return run_rules(tables, all_rules(as_of, include_weight))
 
 
 def rule_counts(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from orderhouse.plans import audit, quality, star
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.clean import CLEAN_TABLE_NAMES, CLEANERS
-from orderhouse.sources.raw import RAW_TABLES, read_raw
+from orderhouse.sources.raw import RAW_TABLES, read_raw, stored_columns
 from orderhouse.sources.store import TableStore
 
 STAGED_NAMES = {t: f"stg_{t}" for t in RAW_TABLES}
@@ -58,12 +58,13 @@ def read_staged(store: TableStore) -> dict[str, DataFrame]:
 
 def run_quality_report(staged: dict[str, DataFrame], store: TableStore,
                        as_of: _dt.datetime = quality.DEFAULT_AS_OF,
-                       run_at: _dt.datetime | None = None) -> tuple[DataFrame, str]:
+                       run_at: _dt.datetime | None = None,
+                       include_weight: bool = True) -> tuple[DataFrame, str]:
     """The 24 rules over ``staged``, saved as a table and as a readable report.
 
     Returns the rule rows and the location of the readable report.
     """
-    report = quality.quality_report(staged, as_of)
+    report = quality.quality_report(staged, as_of, include_weight)
     rows = report.collect()
     spark = report.sparkSession
     frame = spark.createDataFrame(rows, report.schema)
@@ -168,7 +169,8 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     results += [(STAGED_NAMES[r["table_name"]], r["rows_written"]) for r in staged_counts]
 
     staged = read_staged(store)
-    run_quality_report(staged, store, as_of)
+    has_weight = "product_weight_g" in stored_columns(spark, source_dir, "products")
+    run_quality_report(staged, store, as_of, include_weight=has_weight)
 
     clean_counts = clean_layer_build(staged, store).collect()
     results += [(r["table_name"], r["rows_out"]) for r in clean_counts]

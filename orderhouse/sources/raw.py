@@ -121,3 +121,18 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, *,
 def read_all_raw(spark: SparkSession, source_dir: str, **kwargs) -> dict[str, DataFrame]:
     """The four extracts, keyed by table name."""
     return {t: read_raw(spark, source_dir, t, **kwargs) for t in RAW_TABLES}
+
+
+def stored_columns(spark: SparkSession, source_dir: str, table: str) -> list[str]:
+    """Column names of the extract's files, in stored order (read from the footers)."""
+    return spark.read.parquet(raw_path(source_dir, table)).columns
+
+
+def read_stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """An extract with its own stored columns and types, values untouched, plus ``_ord``.
+
+    For jobs that show what the files hold (shapes, previews) rather than
+    what the declared schema expects.
+    """
+    df = spark.read.parquet(raw_path(source_dir, table))
+    return df.select(*[F.col(f"`{c}`") for c in df.columns], file_order().alias(ORDER_COLUMN))

@@ -73,7 +73,7 @@ class StreamingQualityCounts:
             F.lit("duplicate_key").alias("rule"), F.lit("order_id").alias("columns"),
             "violations")
         order = {r.name: i for i, r in enumerate(
-            [r for r in quality.all_rules({}) if r.table == "shop_orders"])}
+            [r for r in quality.all_rules() if r.table == "shop_orders"])}
         ranked = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
         return (additive.unionByName(duplicates)
                 .withColumn("_rank", ranked[F.col("rule")])

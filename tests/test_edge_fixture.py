@@ -180,3 +180,18 @@ def test_full_refresh(spark, fixture_dir):
     assert counts["dim_location"] == 5 and counts["fact_sales"] == 7
     assert counts["monthly_revenue"] == 2 and counts["top_products"] == 4
     assert len(counts) == 18
+
+
+def test_no_weight_column_leaves_the_weight_rule_out(spark, fixture_dir):
+    folder = tempfile.mkdtemp(prefix="edge-noweight-")
+    for table in ("customers", "shop_orders", "order_items"):
+        pq.write_table(pq.read_table(os.path.join(fixture_dir, f"{table}.parquet")),
+                       os.path.join(folder, f"{table}.parquet"))
+    products = pq.read_table(os.path.join(fixture_dir, "products.parquet"))
+    pq.write_table(products.drop(["product_weight_g"]), os.path.join(folder, "products.parquet"))
+    rules = [r["rule"] for r in jobs.check_numeric_range(spark, folder).collect()]
+    assert rules == ["price_not_positive", "freight_negative"]
+    assert jobs.data_quality_report(spark, folder).count() == 23
+    shapes = {r["table_name"]: r for r in jobs.extract_preview(spark, folder, show=False).collect()}
+    assert shapes["products"]["column_count"] == 8
+    assert "product_weight_g" not in shapes["products"]["column_names"]
