@@ -12,6 +12,7 @@ from orderhouse.functions.dates import (
     TIMESTAMP_SHAPE,
     floored_days,
     month_name,
+    ntz_literal,
     parse_timestamp,
 )
 from orderhouse.functions.money import as_amount, exact_add, exact_sum, rounded_mean
@@ -28,6 +29,7 @@ __all__ = [
     "exact_sum",
     "floored_days",
     "month_name",
+    "ntz_literal",
     "parse_timestamp",
     "price_category",
     "region_of_state",

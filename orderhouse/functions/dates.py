@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,12 @@ def floored_days(start: Column, end: Column) -> Column:
 def month_name(ts: Column) -> Column:
     """Full English month name, January to December."""
     return F.date_format(ts, "MMMM")
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall-clock value given.
+
+    ``F.lit(datetime)`` goes through the Python process's and the session's
+    time zones, which may differ; text cast to ``timestamp_ntz`` does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions import parse_timestamp
+from orderhouse.functions import ntz_literal, parse_timestamp
 from orderhouse.operators import file_positions, keep_last
 from orderhouse.operators.scan import prefix_max_before
 from orderhouse.plans.quality import ACCEPTED_STATUSES, DEFAULT_AS_OF, PERIOD_END, PERIOD_START
@@ -48,8 +48,8 @@ def late_arrivals(stored_orders: DataFrame, lag_hours: float = 72.0) -> DataFram
     positioned = file_positions(stored_orders.select("order_id", "order_purchase_timestamp",
                                                      ORDER_COLUMN))
     ts = parse_timestamp(F.nullif(F.col("order_purchase_timestamp"), F.lit("")))
-    in_period = (ts >= F.lit(PERIOD_START).cast("timestamp_ntz")) & \
-                (ts < F.lit(PERIOD_END).cast("timestamp_ntz"))
+    in_period = (ts >= ntz_literal(PERIOD_START)) & \
+                (ts < ntz_literal(PERIOD_END))
     taking_part = positioned.select("position", "order_id", ts.alias("purchase_time")).where(
         in_period)
     scanned = prefix_max_before(taking_part, "position", "purchase_time", "latest_before")
@@ -96,9 +96,9 @@ def quarantine_split(stored_orders: DataFrame, customers: DataFrame,
     conditions = {
         "missing_customer_id": _missing("customer_id"),
         "missing_order_id": _missing("order_id"),
-        "purchase_after_2018": ts > F.lit(PERIOD_END).cast("timestamp_ntz"),
-        "purchase_before_2016": ts < F.lit(PERIOD_START).cast("timestamp_ntz"),
-        "purchase_in_future": ts > F.lit(as_of).cast("timestamp_ntz"),
+        "purchase_after_2018": ts > ntz_literal(PERIOD_END),
+        "purchase_before_2016": ts < ntz_literal(PERIOD_START),
+        "purchase_in_future": ts > ntz_literal(as_of),
         "purchase_unparseable": ts.isNull(),
         "repeated_order_id": F.col(ORDER_COLUMN) > F.col("_first_ord"),
         "status_not_allowed": status.isNull() | ~status.isin(ACCEPTED_STATUSES),

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions import parse_timestamp
+from orderhouse.functions import ntz_literal, parse_timestamp
 from orderhouse.operators.rules import (
     Rule,
     duplicate_rule,
@@ -54,7 +54,7 @@ RESULT_COLUMNS = ["table_name", "rule", "columns", "violations"]
 
 
 def _ts(value: _dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _purchase():

@@ -55,3 +55,21 @@ def test_clean_orders_prunes_columns(spark, sf0001):
     df = jobs.clean_orders(spark, sf0001).select("order_id", "order_status")
     text = plan_text(df)
     assert "ReadSchema: struct<order_id:string,order_status:string>" in text
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from helpers import assert_same_rows, duck, rows_of, sql_rows
+    from orderhouse.plans import quality
+    from orderhouse.plans import reports as report_sql
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        checks = [(jobs.check_date_range, quality.CHECK_DATE_RANGE_SQL),
+                  (jobs.check_future_dates, quality.CHECK_FUTURE_DATES_SQL),
+                  (jobs.monthly_revenue, report_sql.MONTHLY_REVENUE_SQL)]
+        for job, sql in checks:
+            assert_same_rows(rows_of(job(spark, sf001)), sql_rows(duck(sf001), sql), True)
+        late = jobs.late_arrival_report(spark, sf001).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert late == jobs.late_arrival_report(spark, sf001).count()
