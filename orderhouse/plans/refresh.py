@@ -5,7 +5,9 @@ Each step reads what the step before it wrote, through the ``TableStore``:
 1. ``stage_raw_tables`` copies the four extracts into ``stg_*`` tables with
    declared types, empty text and NaN stored as null.  Staged tables carry
    ``_ord`` (source file and stored row index) so that "first in file order"
-   keeps its meaning downstream.
+   keeps its meaning downstream.  Each layer (staging, clean, warehouse,
+   reports) is published in one manifest append, so readers never see half
+   a layer.
 2. ``run_quality_report`` evaluates the 24 rules on the staged tables and
    saves the readable report.  Failures never stop the run.
 3. ``clean_layer_build`` writes ``clean_*`` from the staged tables.
@@ -43,11 +45,12 @@ def _counts(spark: SparkSession, rows: list[tuple], columns: list[tuple[str, T.D
 
 def stage_raw_tables(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     """Copy the extracts into staging tables; returns table_name, rows_read, rows_written."""
-    results = []
+    results, written = [], {}
     for table in RAW_TABLES:
         raw = read_raw(spark, source_dir, table)
-        rows_written = store.write(STAGED_NAMES[table], raw)
-        results.append((table, raw.count(), rows_written))
+        written[STAGED_NAMES[table]] = store.write_unrecorded(STAGED_NAMES[table], raw)
+        results.append((table, raw.count(), written[STAGED_NAMES[table]][1]))
+    store.record(written)
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_read", T.LongType()),
                                     ("rows_written", T.LongType())])
 
@@ -87,11 +90,12 @@ def save_report_text(spark: SparkSession, rows: list, store: TableStore,
 def clean_layer_build(sources: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Clean the four tables and write them; returns table_name, rows_in, rows_out."""
     spark = next(iter(sources.values())).sparkSession
-    results = []
+    results, written = [], {}
     for table in RAW_TABLES:
-        source = sources[table]
-        rows_out = store.write(CLEAN_TABLE_NAMES[table], CLEANERS[table](source))
-        results.append((CLEAN_TABLE_NAMES[table], source.count(), rows_out))
+        source, name = sources[table], CLEAN_TABLE_NAMES[table]
+        written[name] = store.write_unrecorded(name, CLEANERS[table](source))
+        results.append((name, source.count(), written[name][1]))
+    store.record(written)
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_in", T.LongType()),
                                     ("rows_out", T.LongType())])
 
@@ -153,11 +157,12 @@ def read_warehouse(store: TableStore) -> dict[str, DataFrame]:
 def write_reports(warehouse: dict[str, DataFrame], store: TableStore,
                   status: str = report_plan.DEFAULT_STATUS) -> list[tuple[str, int]]:
     """Compute the five reports from the written warehouse and write each as a table."""
-    results = []
+    written = {}
     for name, (build, dim_name) in report_plan.REPORTS.items():
         df = build(warehouse["fact_sales"], warehouse[dim_name], status=status)
-        results.append((name, store.write(name, df.coalesce(1))))
-    return results
+        written[name] = store.write_unrecorded(name, df.coalesce(1))
+    store.record(written)
+    return [(name, rows) for name, (_, rows) in written.items()]
 
 
 def full_refresh(spark: SparkSession, source_dir: str, store: TableStore,
