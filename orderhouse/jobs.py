@@ -3,9 +3,9 @@
 Every function takes ``(spark, source_dir)`` plus keyword parameters with the
 documented defaults, reads the four extracts (``customers``, ``products``,
 ``shop_orders``, ``order_items``) from ``source_dir`` and returns the job's
-result as a lazy DataFrame (dimension numbering materialises through reliable
-checkpoints on the way).  Jobs that write tables take a ``store`` (a
-``TableStore``); without one they write under the session's warehouse folder.
+result as a lazy DataFrame; nothing runs until it is used, except where a job
+writes tables.  Jobs that write tables take a ``store`` (a ``TableStore``);
+without one they write under the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -357,6 +357,9 @@ def approx_top_products(spark: SparkSession, source_dir: str,
                                       status, share)
 
 
+# ------------------------------------------------------------ delivery outlook
+
+
 def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open orders scored by the risk of delivery after the promised date."""
     model = RetailModel(spark, source_dir)
