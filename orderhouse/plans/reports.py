@@ -4,12 +4,12 @@ Each report filters the fact on ``order_status`` (pushed into the fact scan),
 inner-joins one dimension on its surrogate key and aggregates with a partial
 (map-side) and a final hash aggregate.  Money is summed exactly on decimals
 and means are rounded half away from zero (see ``functions.money``).  Null
-order is explicit: revenue sorts descending with nulls first, as the
-reports have always ordered it, and ties break on the group key.
+order is explicit: revenue sorts descending with nulls first, and ties break
+on the group key.
 
-Measure names are kept from the original reports, including two that mislead:
-``avg_order_value`` is the mean per order *line*, and ``total_deliveries``
-counts lines.
+Two measure names are kept for the reports' existing readers although they
+mislead: ``avg_order_value`` is the mean per order *line*, and
+``total_deliveries`` counts lines.
 """
 
 from __future__ import annotations
