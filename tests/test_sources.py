@@ -100,3 +100,18 @@ def test_create_star_schema_publishes_typed_empty_tables(spark):
         assert table.count() == 0
         assert [(f.name, f.dataType) for f in table.schema.fields] == \
                [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_batch_log_publishes_once_and_compacts(spark):
+    from orderhouse.streaming.batches import BatchLog
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    log = BatchLog(TableStore(spark, tempfile.mkdtemp(prefix="batches-")), "s", schema)
+    assert log.append(spark.range(0, 3).withColumnRenamed("id", "v"), 0)
+    assert not log.append(spark.range(0, 3).withColumnRenamed("id", "v"), 0)
+    assert log.append(spark.range(3, 5).withColumnRenamed("id", "v"), 1)
+    assert log.compact() == 5
+    assert len(log.locations()) == 1
+    assert not log.append(spark.range(0, 3).withColumnRenamed("id", "v"), 1)
+    assert log.append(spark.range(5, 6).withColumnRenamed("id", "v"), 2)
+    assert sorted(r["v"] for r in log.read().collect()) == list(range(6))
+    assert len(log.locations()) == 2
