@@ -45,11 +45,9 @@ def _counts(spark: SparkSession, rows: list[tuple], columns: list[tuple[str, T.D
 
 def stage_raw_tables(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     """Copy the extracts into staging tables; returns table_name, rows_read, rows_written."""
-    results, written = [], {}
-    for table in RAW_TABLES:
-        raw = read_raw(spark, source_dir, table)
-        written[STAGED_NAMES[table]] = store.write_unrecorded(STAGED_NAMES[table], raw)
-        results.append((table, raw.count(), written[STAGED_NAMES[table]][1]))
+    raws = {table: read_raw(spark, source_dir, table) for table in RAW_TABLES}
+    written = store.write_many_unrecorded({STAGED_NAMES[t]: df for t, df in raws.items()})
+    results = [(t, df.count(), written[STAGED_NAMES[t]][1]) for t, df in raws.items()]
     store.record(written)
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_read", T.LongType()),
                                     ("rows_written", T.LongType())])
@@ -90,11 +88,10 @@ def save_report_text(spark: SparkSession, rows: list, store: TableStore,
 def clean_layer_build(sources: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Clean the four tables and write them; returns table_name, rows_in, rows_out."""
     spark = next(iter(sources.values())).sparkSession
-    results, written = [], {}
-    for table in RAW_TABLES:
-        source, name = sources[table], CLEAN_TABLE_NAMES[table]
-        written[name] = store.write_unrecorded(name, CLEANERS[table](source))
-        results.append((name, source.count(), written[name][1]))
+    written = store.write_many_unrecorded(
+        {CLEAN_TABLE_NAMES[t]: CLEANERS[t](sources[t]) for t in RAW_TABLES})
+    results = [(CLEAN_TABLE_NAMES[t], sources[t].count(), written[CLEAN_TABLE_NAMES[t]][1])
+               for t in RAW_TABLES]
     store.record(written)
     return _counts(spark, results, [("table_name", T.StringType()), ("rows_in", T.LongType()),
                                     ("rows_out", T.LongType())])
@@ -115,9 +112,8 @@ def warehouse_load(clean: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """
     spark = next(iter(clean.values())).sparkSession
     dims = star.build_dimensions(clean)
-    written: dict[str, tuple[str, int]] = {}
-    for name in WAREHOUSE_TABLES[:-1]:
-        written[name] = store.write_unrecorded(name, dims[name].to(star.WAREHOUSE_SCHEMAS[name]))
+    written = store.write_many_unrecorded(
+        {name: dims[name].to(star.WAREHOUSE_SCHEMAS[name]) for name in WAREHOUSE_TABLES[:-1]})
     loaded = {name: store.read_location(path) for name, (path, _) in written.items()}
 
     lines = star.fact_lines(clean["order_items"], clean["shop_orders"], clean["customers"], loaded)
@@ -157,10 +153,9 @@ def read_warehouse(store: TableStore) -> dict[str, DataFrame]:
 def write_reports(warehouse: dict[str, DataFrame], store: TableStore,
                   status: str = report_plan.DEFAULT_STATUS) -> list[tuple[str, int]]:
     """Compute the five reports from the written warehouse and write each as a table."""
-    written = {}
-    for name, (build, dim_name) in report_plan.REPORTS.items():
-        df = build(warehouse["fact_sales"], warehouse[dim_name], status=status)
-        written[name] = store.write_unrecorded(name, df.coalesce(1))
+    frames = {name: build(warehouse["fact_sales"], warehouse[dim_name], status=status).coalesce(1)
+              for name, (build, dim_name) in report_plan.REPORTS.items()}
+    written = store.write_many_unrecorded(frames, parallelism=len(frames))
     store.record(written)
     return [(name, rows) for name, (_, rows) in written.items()]
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,20 @@ class TableStore:
         # Spark ML tasks that capture it.)
         return path, self.spark.read.parquet(path).count()
 
+    def write_many_unrecorded(self, frames: dict[str, DataFrame],
+                              parallelism: int = 4) -> dict[str, tuple[str, int]]:
+        """Write several independent tables at once, without publishing them.
+
+        Each write is its own Spark job, submitted from its own thread, so
+        small tables do not leave the cluster idle while they run one by one.
+        """
+        for table in frames:
+            self._writes.setdefault(table, 0)
+        workers = max(1, min(parallelism, len(frames)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {t: pool.submit(self.write_unrecorded, t, df) for t, df in frames.items()}
+            return {t: f.result() for t, f in futures.items()}
+
     def read_location(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
