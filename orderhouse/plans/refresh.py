@@ -24,6 +24,7 @@ last complete load.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -170,9 +171,12 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore,
 
     staged = read_staged(store)
     has_weight = "product_weight_g" in stored_columns(spark, source_dir, "products")
-    run_quality_report(staged, store, as_of, include_weight=has_weight)
-
-    clean_counts = clean_layer_build(staged, store).collect()
+    # The quality report and the clean layer both read only the staged tables:
+    # they run side by side, and a failed rule never holds the cleaning back.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(run_quality_report, staged, store, as_of, None, has_weight)
+        clean_counts = clean_layer_build(staged, store).collect()
+        checked.result()
     results += [(r["table_name"], r["rows_out"]) for r in clean_counts]
 
     warehouse_counts = warehouse_load(read_clean(store), store).collect()

@@ -1,7 +1,8 @@
 """Table store for the staging, clean, warehouse and report layers.
 
 Every write lands in a fresh folder ``<root>/<table>/run=<run id>`` and is then
-recorded in an append-only manifest ``<root>/_manifest``.  A table's current
+recorded in an append-only manifest ``<root>/_manifest``, one small folder per
+record.  A table's current
 contents are those of its latest recorded write, so
 
 * a reload replaces what readers see, but nothing already written is deleted;
@@ -130,8 +131,11 @@ class TableStore:
         """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entries = [(t, self.run_id, path, rows, now, mode) for t, (path, rows) in written.items()]
+        # Every record is its own folder: writers in other threads or
+        # processes never share an output path, and a record is visible only
+        # once its files are committed.
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self.manifest_path)
+            "errorifexists").parquet(f"{self.manifest_path}/entry={new_run_id()}")
         for t, path, rows, _, when, how in [(e[0], e[2], e[3], e[1], e[4], e[5]) for e in entries]:
             entry = {"table_name": t, "run_id": self.run_id, "location": path, "rows": rows,
                      "recorded_at": when, "mode": how}
@@ -146,10 +150,12 @@ class TableStore:
         self.record({table: (path, rows)})
 
     def manifest(self) -> DataFrame | None:
+        """Every recorded entry under this root, or None before the first."""
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            entries = self.spark.read.parquet(self.manifest_path)
         except Exception:  # no manifest yet: nothing was ever written
             return None
+        return entries.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields])
 
     def current(self, table: str) -> dict | None:
         """Latest manifest entry of ``table`` as a dict, or None."""
