@@ -115,3 +115,12 @@ def test_batch_log_publishes_once_and_compacts(spark):
     assert log.append(spark.range(5, 6).withColumnRenamed("id", "v"), 2)
     assert sorted(r["v"] for r in log.read().collect()) == list(range(6))
     assert len(log.locations()) == 2
+
+
+def test_store_accepts_concurrent_publishers(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda i: store.write(f"t{i}", spark.range(i + 1)), range(8)))
+    assert [store.read(f"t{i}").count() for i in range(8)] == list(range(1, 9))
+    assert store.manifest().count() == 8
