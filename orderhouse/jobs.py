@@ -373,3 +373,10 @@ def delivery_estimate_accuracy(spark: SparkSession, source_dir: str,
     model = RetailModel(spark, source_dir)
     return report_plan.delivery_estimate_accuracy(model.clean_plain["shop_orders"],
                                                   model.report_dims["dim_customer"], status)
+
+
+def seller_shipping_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, order lines handed to the carrier after the shipping deadline."""
+    model = RetailModel(spark, source_dir)
+    return orders_plan.seller_shipping_delays(model.stored["shop_orders"],
+                                              model.plain["order_items"])

@@ -111,3 +111,30 @@ def quarantine_split(stored_orders: DataFrame, customers: DataFrame,
     accepted = marked.where(F.size("reasons") == 0).select(*ORDER_COLUMNS)
     quarantined = marked.where(F.size("reasons") > 0).select(*ORDER_COLUMNS, "reasons")
     return accepted, quarantined
+
+
+def seller_shipping_delays(stored_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: order lines handed to the carrier, and those handed over after the deadline.
+
+    Each line meets the latest export of its order (``merge_latest``), so an
+    order exported as shipped and later as delivered counts once.  A line
+    counts as handed over when its order's carrier date parses; it is late when
+    that date is after the line's ``shipping_limit_date``.  Per-seller counts
+    combine map-side, so a seller with a large share of lines costs one row
+    per task.  Sorted by late handovers descending, then seller.
+    """
+    current = merge_latest(None, stored_orders.select(*ORDER_COLUMNS, ORDER_COLUMN))
+    carrier = current.select(
+        F.col("order_id").alias("_order_id"),
+        parse_timestamp(F.nullif(F.col("order_delivered_carrier_date"), F.lit("")))
+        .alias("carrier_date"))
+    lines = items.join(carrier, items["order_id"] == carrier["_order_id"], "inner").where(
+        F.col("carrier_date").isNotNull())
+    limit = parse_timestamp(F.col("shipping_limit_date"))
+    grouped = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines_handed_over"),
+        F.count_if(F.col("carrier_date") > limit).alias("late_handovers"))
+    share = F.round(F.col("late_handovers").cast("decimal(20,0)") / F.col("lines_handed_over"), 4)
+    return (grouped.select("seller_id", "lines_handed_over", "late_handovers",
+                           share.cast("double").alias("late_share"))
+            .orderBy(F.col("late_handovers").desc(), F.col("seller_id").asc_nulls_last()))

@@ -383,3 +383,26 @@ def test_delivery_estimate_accuracy(spark, case):
     expected.sort(key=lambda r: (-r[3], r[0]))
     assert_same_rows(rows_of(jobs.delivery_estimate_accuracy(spark, source)), expected,
                      ordered=True)
+
+
+def test_seller_shipping_delays(spark, case):
+    source, _ = case
+    latest = {}
+    for r in _load(source, "shop_orders"):
+        if _none(r["order_id"]) is not None:
+            latest[r["order_id"]] = r
+    counts = {}
+    for it in _load(source, "order_items"):
+        order = latest.get(_none(it["order_id"]))
+        if order is None:
+            continue
+        carrier = _parse(order["order_delivered_carrier_date"])
+        if carrier is None:
+            continue
+        limit = _parse(it["shipping_limit_date"])
+        seller = _none(it["seller_id"])
+        n, late = counts.get(seller, (0, 0))
+        counts[seller] = (n + 1, late + (1 if limit is not None and carrier > limit else 0))
+    expected = [(s, n, late, float(f"{late / n:.4f}")) for s, (n, late) in counts.items()]
+    expected.sort(key=lambda r: (-r[2], r[0] is None, r[0] or ""))
+    assert_same_rows(rows_of(jobs.seller_shipping_delays(spark, source)), expected, ordered=True)
