@@ -1,106 +1,68 @@
 """Exact deduplication that shuffles only rows whose text may be repeated.
 
-Pass one inserts every text's hash into a Bloom filter that tells positions hit
-once from positions hit again.  Pass two tests each row: a text with a position
-hit only once is unique and passes straight through; the rest, the true copies
-and a few per thousand of the others, shuffle and are grouped by SHA-256.
-
-The filter is blocked: one hash picks a block of 32,768 bits, and all of a text's
-positions lie in that block, so a lookup is one join with the broadcast blocks.
-It grows with the row count up to ``max_filter_mb``.  Beyond that more unique rows
-take the longer way, with the same result.
-
-Everything is built from Spark's own expressions.
+Pass one inserts every text's hash into a Bloom filter that tells positions hit once from
+positions hit again.  Pass two tests each row: a text with a position hit only once is
+unique and passes straight through; the rest, the true copies and a few per thousand of
+the others, shuffle and are grouped by SHA-256.
+
+Of equal texts the row with the largest ``order`` value stays, and exactly one row of each
+text does, also where that value is repeated or null (null comes last).  A null text counts
+as empty.  Everything is built from Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 32_768  # one bitmap of Spark's bitmap functions
-BITS_PER_ROW = 16
-_PROBES = (0, 15, 30)
-
-
-def _block(hashed: Column, blocks: int) -> Column:
-    return F.pmod(hashed, F.lit(blocks)).cast("int")
-
+from orderhouse.llm.bloom import block_count, bloom_filter, split
+from orderhouse.llm.frames import keep
 
-def _positions(hashed: Column) -> list[Column]:
-    again = F.xxhash64(hashed)
-    return [F.shiftrightunsigned(again, shift).bitwiseAND(BLOCK_BITS - 1).cast("int")
-            for shift in _PROBES]
 
+def _body(text: str) -> Column:
+    return F.coalesce(F.col(text), F.lit(""))
 
-def hit_again(hashes: DataFrame, blocks: int) -> DataFrame:
-    """The filter's blocks: bitmaps of the positions that several rows of ``h`` hit."""
-    return (hashes
-            .select(_block(F.col("h"), blocks).alias("_dup_block"),
-                    F.explode(F.array_distinct(F.array(*_positions(F.col("h"))))).alias("bit"))
-            .groupBy("_dup_block", "bit").count().filter("count > 1")
-            .groupBy("_dup_block")
-            .agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("_dup_bits")))
 
+def _sha(text: str) -> Column:
+    return F.sha2(_body(text).cast("binary"), 256)
 
-def _is_set(bits: Column, position: Column) -> Column:
-    byte = F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position % 8) == 1
 
+def mark_exact_duplicates(docs: DataFrame, text: str = "text",
+                          order: str = "doc_id") -> DataFrame:
+    """Every row without its text, with ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256``.
 
-def mark_exact_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_id",
-                          max_filter_mb: int = 64) -> DataFrame:
-    """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row.
-
-    Of equal texts the row with the largest ``order`` value is kept, and exactly
-    one row of each text is, also where that value is repeated or null (null comes
-    last; between equal values the later row stays).  A null text counts as empty.
-    Columns of these names in ``docs`` are replaced.  ``docs`` should be a stored
-    table: rows are told apart by their place in the scan.
+    Texts are read once: their hashes and the other columns are written to the checkpoint
+    folder, and all passes run over those.  Columns of the four names are replaced.
     """
-    blocks = min(max(1, ceil(docs.count() * BITS_PER_ROW / BLOCK_BITS)),
-                 max_filter_mb * (1 << 20) * 8 // BLOCK_BITS)
-    body = F.coalesce(F.col(text), F.lit(""))
-    given = [c for c in docs.columns
-             if c not in ("keep_id", "group_size", "kept", "text_sha256")]
-    repeated = hit_again(docs.select(F.xxhash64(body).alias("h")), blocks)
-    hashed = F.col("_dup_hash")
-    tested = (docs
-              .withColumns({"_dup_hash": F.xxhash64(body),
-                            "_dup_sha": F.sha2(body.cast("binary"), 256),
-                            "_dup_id": F.col(order),
-                            "_dup_place": F.monotonically_increasing_id()})
-              .join(F.broadcast(repeated),
-                    _block(hashed, blocks) == F.col("_dup_block"), "left"))
-    hits = F.lit(True)
-    for position in _positions(hashed):
-        hits = hits & _is_set(F.col("_dup_bits"), position)
-    tested = (tested.withColumn("_dup_again", F.coalesce(hits, F.lit(False)))
-              .select(*given, "_dup_sha", "_dup_id", "_dup_place", "_dup_again"))
-
-    alone = tested.filter("not _dup_again").select(
-        *given, F.col("_dup_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), F.col("_dup_sha").alias("text_sha256"))
-    copies = tested.filter("_dup_again")
-    groups = copies.groupBy(F.col("_dup_sha").alias("_dup_group")).agg(
-        F.max(F.struct("_dup_id", "_dup_place")).alias("_dup_last"),
-        F.count("*").alias("_dup_size"))
-    resolved = (copies.join(groups, F.col("_dup_sha") == F.col("_dup_group"))
-                .select(*given, F.col("_dup_last._dup_id").alias("keep_id"),
-                        F.col("_dup_size").alias("group_size"),
-                        (F.col("_dup_place") == F.col("_dup_last._dup_place")).alias("kept"),
-                        F.col("_dup_sha").alias("text_sha256")))
-    return alone.unionByName(resolved)
+    own = ("keep_id", "group_size", "kept", "text_sha256")
+    given = [c for c in docs.columns if c != text and c not in own]
+    rows = keep(docs.select(*given, F.xxhash64(_body(text)).alias("_hash"),
+                            _sha(text).alias("text_sha256"), F.col(order).alias("_id"),
+                            F.monotonically_increasing_id().alias("_place")))
+    blocks = block_count(rows.count())
+    copies, alone = split(rows, "_hash", bloom_filter(rows, "_hash", blocks, times=2), blocks)
+    groups = keep(copies.groupBy(F.col("text_sha256").alias("_sha")).agg(
+        F.max(F.struct("_id", "_place")).alias("_last"), F.count("*").alias("_size")))
+    resolved = copies.join(groups, F.col("text_sha256") == F.col("_sha")).select(
+        *given, F.col("_last._id").alias("keep_id"), F.col("_size").alias("group_size"),
+        (F.col("_place") == F.col("_last._place")).alias("kept"), "text_sha256")
+    return resolved.unionByName(alone.select(
+        *given, F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text",
                           order: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that stay, with the columns they came with."""
-    given = docs.columns
-    renamed = docs.toDF(*(f"in_{i}" for i in range(len(given))))
-    marked = mark_exact_duplicates(renamed, f"in_{given.index(text)}",
-                                   f"in_{given.index(order)}")
-    return marked.filter("kept").select(
-        *(F.col(f"in_{i}").alias(c) for i, c in enumerate(given)))
+    """The rows of ``docs`` that stay, with the columns they came with.
+
+    Copies meet in an aggregate that keeps one row per text, already within each task.
+    """
+    given = [f"in_{i}" for i in range(len(docs.columns))]
+    body, key = given[docs.columns.index(text)], given[docs.columns.index(order)]
+    rows = docs.toDF(*given).withColumn("_hash", F.xxhash64(_body(body)))
+    blocks = block_count(rows.count())
+    copies, alone = split(rows, "_hash", bloom_filter(rows, "_hash", blocks, times=2), blocks)
+    stay = (copies.groupBy(_sha(body).alias("_sha"))
+            .agg(F.max_by(F.struct(*given), F.struct(key)).alias("row")).select("row.*"))
+    return alone.select(*given).unionByName(stay).toDF(*docs.columns)

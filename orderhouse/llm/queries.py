@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import (exact_dedup, language, mixing, packing, quality, search, tokens,
+from orderhouse.llm import (exact_dedup, language, mixing, ngram_join, packing, quality, search, tokens,
                             url_reputation)
 from orderhouse.llm.frames import share_code
 
@@ -61,7 +61,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text, with the size of its group of copies."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return exact_dedup.mark_exact_duplicates(docs).drop("text")
+    return exact_dedup.mark_exact_duplicates(docs)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +91,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     return search.top_k(vectors.withColumn("weights", search.quantised(F.col("embedding"))),
                         F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents joined by a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return ngram_join.mark_near_duplicates(docs, words=4, percent=85)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.llm.frames import keep
+
 QUERY_BLOCK = 1024
 SLICE = 1024
 
@@ -79,10 +81,11 @@ def top_k(vectors: DataFrame, asks: Column, k: int = 20, key: str = "vec_id",
     Rows whose weights or key are null take no part.  A repeated key is as many candidates,
     and as many queries, whose ranks run on; fewer than ``k`` candidates are all returned.
     """
-    rows = (vectors.withColumn("row", F.monotonically_increasing_id())
-            .select("row", F.col(key).cast("long").alias("vec_id"),
-                    F.col(weights).alias("weights"), F.coalesce(asks, F.lit(False)).alias("asks"))
-            .dropna(subset=["vec_id", "weights"]))
+    rows = keep(vectors.select(F.monotonically_increasing_id().alias("row"),
+                               F.col(key).cast("long").alias("vec_id"),
+                               F.col(weights).alias("weights"),
+                               F.coalesce(asks, F.lit(False)).alias("asks"))
+                .dropna(subset=["vec_id", "weights"]))
     size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("asks")).first()
     blocks, slices = size.asks // QUERY_BLOCK + 1, size.rows // SLICE + 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
