@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from orderhouse.llm import exact_dedup, language, mixing, ngram_join, packing, tokens
 from orderhouse.llm.frames import share_code
 
+SHORT_TEXT = 40
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those of which no language is likely.
 
-    A document goes if its best language is less likely than all others together.
+    A document goes if its best language is less likely than all others together, unless it
+    is too short to tell.
     """
     share_code(spark)
     model = language.train(docs)
     if not model.names:  # nothing to learn from, so nothing to reject by
         return docs
     given = [f"in_{i}" for i in range(len(docs.columns))]
-    found = docs.toDF(*given).withColumn(
-        "found", language.language(given[docs.columns.index("text")], model))
-    return found.filter(F.col("found.score") >= 0.5).select(*given).toDF(*docs.columns)
+    text = given[docs.columns.index("text")]
+    found = docs.toDF(*given).withColumn("found", language.language(text, model))
+    short = (F.length(text) < SHORT_TEXT) & (F.col("found.lang") != language.UNKNOWN)
+    return found.filter((F.col("found.score") >= 0.5) | short).select(*given).toDF(*docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,17 +6,19 @@ is a signature by itself.  Frequent shingles are dealt into classes, the prefix
 by one shingle for each class, and pairs of shingles of one class are the signatures, so a
 passage that very many texts share makes few candidates.
 
-Texts that share a signature meet in the cluster of the signature's smallest set.  Clusters
-are cut into chunks of bounded size, every two chunks meet in one task, and there all sets
-are compared exactly.  Tasks hand on only the links that hold their groups together, and
-connected components join them.
+Texts that share a signature, and are of like size, meet in the cluster of the signature's
+smallest set.  Clusters are cut into chunks of bounded size and every two chunks meet in one
+task.  There the first fifth of each set, in the common order, shows exactly which sets can't
+reach the similarity with any other; only the rest are read whole and verified.  Tasks hand
+on only the links that hold their groups together, and connected components join them.
 
 Equal sets are one node from the start.  Texts without words have no set and no links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ from orderhouse.llm.shingles import mixed, shingle_set
 FREQUENT = 64               # sets that hold a frequent shingle, at least
 MAX_FREQUENT = 1 << 16      # the most frequent shingles only; others count as rare
 CHUNK = 256
+TASK_ROWS = 1024
+HEAD = 5                    # the first 1/HEAD of a set rules out most partners
 _COLUMNS = 4096
 
 
@@ -46,6 +50,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def size_band(size: int, percent: int) -> int:
+    """Sizes of similar sets lie in the same band or in neighbouring ones."""
+    return int(log(size) / (1.0001 * log(100 / percent))) if percent < 100 else size
+
+
 def _scales(size: int, percent: int) -> range:
     """Powers of two by which classes are sized; a pair of similar sets shares one."""
     return range((size * percent // 100).bit_length() - 1, size.bit_length())
@@ -90,7 +99,7 @@ def _describe(words: int):
             return pa.RecordBatch.from_arrays(
                 [pa.nulls(int(again.sum()), pa.int64()), pa.nulls(int(again.sum()), pa.int64()),
                  pa.nulls(int(again.sum()), pa.int64()), pa.array(tokens[again].view(np.int64)),
-                 pa.array(counts[again])], ["_place", "node", "n_shingles", "shingle", "seen"])
+                 pa.array(counts[again])], ["text_hash", "node", "n_shingles", "shingle", "seen"])
 
         for batch in batches:
             nodes, sizes = [], []
@@ -106,7 +115,7 @@ def _describe(words: int):
             none = pa.nulls(len(nodes), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), none,
-                 none], ["_place", "node", "n_shingles", "shingle", "seen"])
+                 none], ["text_hash", "node", "n_shingles", "shingle", "seen"])
         if waiting:
             yield often()
     return describe
@@ -123,18 +132,22 @@ def _sign(words: int, percent: int, frequent: np.ndarray):
                 seen.add(node)
                 if len(signs := signatures(own, frequent, percent)):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signs.view(np.int64)), pa.array(np.full(len(signs), node))],
-                        ["sign", "node"])
+                        [pa.array(signs.view(np.int64)), pa.array(np.full(len(signs), node)),
+                         pa.array(np.full(len(signs), size_band(len(own), percent), "int32"))],
+                        ["sign", "node", "band"])
     return sign
 
 
-def _sets(words: int):
+def _sets(words: int, share: int):
+    """Node, size and the first ``1/share`` of each text's set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shingle_set(text.as_py(), words) for text in batch.column(0)]
+            own = [x for x in (shingle_set(t.as_py(), words) for t in batch.column(0)) if len(x)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_number(x) for x in own], pa.int64()),
-                 pa.array([x.tobytes() for x in own], pa.binary())], ["node", "shingles"])
+                 pa.array([len(x) for x in own], pa.int64()),
+                 pa.array([x[:-(-len(x) // share)].tobytes() for x in own], pa.binary())],
+                ["node", "size", "shingles"])
     return sets
 
 
@@ -158,12 +171,28 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _link(percent: int):
-    def link(group: pd.DataFrame) -> pd.DataFrame:
+def _possible(percent: int):
+    def possible(nodes: np.ndarray, sizes: np.ndarray, heads: list[np.ndarray]) -> tuple:
+        """Sets that may be similar to another one, by what their heads have in common.
+
+        Up to the smaller of two heads' ends all common shingles are known; beyond it there
+        are at most as many as the shorter rest holds.
+        """
+        ends = np.array([x[-1] for x in heads])
+        read = np.stack([np.searchsorted(x, ends, side="right") for x in heads])
+        rest = sizes[:, None] - read
+        most = _overlaps(heads) + np.minimum(rest, rest.T)
+        near = 100 * most >= percent * (sizes[:, None] + sizes - most)
+        np.fill_diagonal(near, False)
+        stay = near.any(1)
+        return nodes[stay], nodes[stay]
+    return possible
+
+
+def _linked(percent: int):
+    def linked(nodes: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> tuple:
         """Links from each set to the smallest it is joined with in this group."""
-        group = group.sort_values("node", ignore_index=True)
-        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
-        sizes, common = np.array([len(x) for x in sets]), _overlaps(sets)
+        common = _overlaps(sets)
         near = 100 * common >= percent * (sizes[:, None] + sizes - common)
         root = np.arange(len(sets))
         while True:  # everyone takes the smallest root among its partners
@@ -172,10 +201,55 @@ def _link(percent: int):
             if (lower == root).all():
                 break
             root = lower
-        nodes = group["node"].to_numpy()
         moved = root != np.arange(len(sets))
-        return pd.DataFrame({"a": nodes[moved], "b": nodes[root[moved]]})
-    return link
+        return nodes[moved], nodes[root[moved]]
+    return linked
+
+
+def _each_group(compare: Callable):
+    """Apply ``compare`` to every (leader, x, y) among a task's rows."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["leader", "x", "y", "node"], ignore_index=True)
+        keys = rows[["leader", "x", "y"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)])
+        nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        found = []
+        for lo, hi in zip(starts, [*starts[1:], len(rows)]):
+            if hi - lo > 1:
+                a, b = compare(nodes[lo:hi], sizes[lo:hi], sets[lo:hi])
+                found.append(pd.DataFrame({"leader": keys[lo, 0], "a": a, "b": b}))
+        return pd.concat(found) if found else pd.DataFrame(
+            {c: pd.Series(dtype="int64") for c in ("leader", "a", "b")})
+    return run
+
+
+def _compared(clusters: DataFrame, docs: DataFrame, hashes: DataFrame, text: str, words: int,
+              share: int, compare: Callable) -> DataFrame:
+    """Bring the sets of each cluster together and compare them all.
+
+    ``clusters`` has rows (leader, node), ``hashes`` a text hash for each node.  Only texts
+    of clustered sets are made into sets again.
+    """
+    sizes = clusters.groupBy("leader").agg(F.count("*").alias("n"))
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    members = (clusters.join(sizes, "leader")
+               .withColumn("own", F.pmod(F.xxhash64("node"), chunks).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+               .select("leader", "node", F.least("own", "other").alias("x"),
+                       F.greatest("own", "other").alias("y")))
+    wanted = keep(hashes.join(clusters.select("node").distinct(), "node", "left_semi"))
+    blocks = block_count(wanted.count())
+    texts = docs.select(text, F.xxhash64(text).alias("text_hash"))
+    maybe, _ = split(texts, "text_hash", bloom_filter(wanted, "text_hash", blocks), blocks)
+    sets = (maybe.select(text)
+            .mapInArrow(_sets(words, share), "node long, size long, shingles binary")
+            .groupBy("node").agg(F.first("size").alias("size"),
+                                 F.first("shingles").alias("shingles")))
+    tasks = ceil(clusters.count() / TASK_ROWS) + 1
+    return (members.join(sets, "node")
+            .groupBy(F.pmod(F.xxhash64("leader", "x", "y"), F.lit(tasks)))
+            .applyInPandas(_each_group(compare), "leader long, a long, b long"))
 
 
 def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
@@ -184,29 +258,21 @@ def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
              .agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= FREQUENT)
              .orderBy(F.desc("seen"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow())
     frequent = np.sort(often["shingle"].to_numpy().view(np.uint64))
-    signs = docs.select(text).mapInArrow(_sign(words, percent, frequent), "sign long, node long")
-    clusters = keep(signs.withColumn("leader", F.min("node").over(Window.partitionBy("sign")))
-                    .filter("leader <> node").select("leader", "node").distinct())
-    sizes = clusters.groupBy("leader").agg(F.count("*").alias("n"))
-    chunks = (F.floor(F.col("n") / CHUNK) + 1).cast("int")
-    members = (clusters.join(sizes, "leader")
-               .unionByName(sizes.select("leader", F.col("leader").alias("node"), "n"))
-               .withColumn("own", F.pmod(F.xxhash64("node"), chunks).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-               .select("leader", "node", F.least("own", "other").alias("x"),
-                       F.greatest("own", "other").alias("y")))
-
-    # Only texts of clustered sets are read into sets again.
-    wanted = keep(clusters.select(F.explode(F.array("leader", "node")).alias("node")).distinct())
-    blocks = block_count(wanted.count())
-    hashed = (described.filter("node is not null").join(wanted, "node", "left_semi")
-              .groupBy("node").agg(F.min("_place").alias("_place")))
-    texts = docs.select(text, F.xxhash64(text).alias("_place"))
-    maybe, _ = split(texts, "_place", bloom_filter(hashed, "_place", blocks), blocks)
-    sets = (maybe.select(text).mapInArrow(_sets(words), "node long, shingles binary")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    return (members.join(sets, "node").groupBy("leader", "x", "y")
-            .applyInPandas(_link(percent), "a long, b long"))
+    alike = Window.partitionBy("sign", "near_band")
+    clusters = (docs.select(text)
+                .mapInArrow(_sign(words, percent, frequent), "sign long, node long, band int")
+                .repartition("sign")
+                .withColumn("near_band", F.explode(F.array("band", F.col("band") + 1)))
+                .withColumn("leader", F.min("node").over(alike)).filter("leader <> node")
+                .select("leader", "node").distinct())
+    clusters = keep(clusters)
+    clusters = clusters.unionByName(
+        clusters.select("leader", F.col("leader").alias("node")).distinct())
+    hashes = (described.filter("node is not null").groupBy("node")
+              .agg(F.min("text_hash").alias("text_hash")))
+    able = keep(_compared(clusters, docs, hashes, text, words, HEAD, _possible(percent))
+                .select("leader", F.col("a").alias("node")).distinct())
+    return _compared(able, docs, hashes, text, words, 1, _linked(percent)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5,
@@ -217,12 +283,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5,
     a chain of links.  Two texts are linked when their sets of ``words``-word shingles have a
     Jaccard similarity of ``percent`` or more.  ``root`` is null for texts without words.
     """
-    hashed = docs.select(F.xxhash64(text).alias("_place"), text)
+    hashed = docs.select(F.xxhash64(text).alias("text_hash"), text)
     described = keep(hashed.mapInArrow(
-        _describe(words), "_place long, node long, n_shingles long, shingle long, seen long"))
+        _describe(words), "text_hash long, node long, n_shingles long, shingle long, seen long"))
     roots = connected_components(_links(docs, described, text, words, percent))
     rows = (described.filter("shingle is null")
-            .groupBy(F.col("_place").alias("text_hash"))
+            .groupBy("text_hash")
             .agg(F.first("node").alias("node"), F.first("n_shingles").alias("n_shingles")))
     return rows.join(roots, "node", "left").select(
         "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))
