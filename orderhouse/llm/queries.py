@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import (exact_dedup, language, mixing, ngram_join, packing, quality, search, tokens,
-                            url_reputation)
+from orderhouse.llm import (exact_dedup, language, mixing, ngram_join, packing, quality,
+                            repeats, search, tokens, url_reputation)
 from orderhouse.llm.frames import share_code
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -93,6 +93,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("vec_id") % 20 == 0)
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.repeated_passages(docs).drop("spans")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents joined by a Jaccard similarity of 0.85 on four-word shingles."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
