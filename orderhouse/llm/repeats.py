@@ -11,9 +11,9 @@ equal.  The steps are those of difference-cover suffix sorting, cut off at that
   Their names to full depth are sorted too, and equal neighbours are repeated passages.
 
 Names are 64-bit numbers, so sorting needs no global ranks.  They travel in packed columns,
-dealt into buckets by their high bits, and each batch sends a name only once, so a passage
-that very many texts share costs a bucket one entry per batch.  Of equal texts one takes part
-and all are removed.
+dealt into buckets by their high bits.  Texts with much in common are first brought into the
+same batches, and a batch sends each name only once, so a passage that very many texts share
+costs a bucket one entry per batch.  Of equal texts one takes part and all are removed.
 """
 
 from __future__ import annotations
@@ -115,26 +115,55 @@ def _repeated_slots(slots: int):
     return repeated
 
 
-def _window_names(length: int, buckets: int, slots: int, seen: np.ndarray):
-    """Names of the suffixes that stand before a repeated sample, by bucket.
+class _Candidates:
+    """Finds the suffixes of a text that stand before a repeated sample."""
 
-    A row holds the names of one bucket with the texts and positions they come from.  What
-    repeats within the batch is known at once (bucket -1), and its name goes on without a
-    position.
-    """
-    depth = length - CYCLE + 1
+    def __init__(self, length: int, buckets: int, slots: int, seen: np.ndarray):
+        self.length, self.depth = length, length - CYCLE + 1
+        self.buckets, self.slots, self.seen = buckets, slots, seen
 
-    def near_repeat(start: int, data: np.ndarray, count: int) -> np.ndarray:
-        own = names(data, depth)
+    def _near_repeat(self, start: int, data: np.ndarray) -> np.ndarray:
+        own = names(data, self.depth)
         at = np.flatnonzero(_SAMPLED[(start + np.arange(len(own))) % CYCLE])
-        slot = _bucket(own[at], buckets) * np.uint64(slots) + (
-            own[at].astype("<u4") % np.uint64(slots))
-        at = at[(seen[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7)))) & 1 == 1]
+        slot = _bucket(own[at], self.buckets) * np.uint64(self.slots) + (
+            own[at].astype("<u4") % np.uint64(self.slots))
+        bit = self.seen[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7)))
+        at = at[bit & 1 == 1]
         change = np.zeros(len(own) + CYCLE + 1, np.int32)
         np.add.at(change, np.maximum(at - CYCLE + 1, 0), 1)
         np.add.at(change, at + 1, -1)
-        return np.flatnonzero(np.cumsum(change)[:count])
+        return np.flatnonzero(np.cumsum(change)[:len(data) - self.length + 1])
 
+    def __call__(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and names to full depth, block by block."""
+        for start, data in _blocks(text, self.length):
+            at = self._near_repeat(start, data)
+            if len(at):
+                yield start + at, names(data, self.length)[at]
+
+
+def _with_least_name(candidates: _Candidates):
+    """Texts that may hold repeats, with the least of their candidates' names.
+
+    Texts with much in common mostly agree on it, so it brings them together.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [min((int(found.min()) for _, found in candidates(text.as_py())), default=None)
+                     for text in batch.column(0)]
+            keys = pa.array(least, pa.uint64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), keys.view(pa.int64())], ["text", "least"]).filter(keys.is_valid())
+    return gather
+
+
+def _window_names(candidates: _Candidates, buckets: int):
+    """Names of the candidates by bucket.
+
+    A row holds the names of one bucket with the texts and positions they come from.  What
+    repeats within the batch is known at once (bucket -1), and its name goes on without a
+    position.
+    """
     def packed(waiting: list[tuple]) -> pa.RecordBatch:
         texts = np.array([w[0] for w in waiting])
         owner = np.repeat(np.arange(len(waiting)), [len(w[1]) for w in waiting])
@@ -156,12 +185,9 @@ def _window_names(length: int, buckets: int, slots: int, seen: np.ndarray):
         waiting, held = [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for start, data in _blocks(text.as_py(), length):
-                    at = near_repeat(start, data, len(data) - length + 1)
-                    if len(at):
-                        waiting.append((key, (start + at).astype(np.int64),
-                                        names(data, length)[at]))
-                        held += len(at)
+                for places, found in candidates(text.as_py()):
+                    waiting.append((key, places, found))
+                    held += len(places)
                 if held > BATCH_BYTES // 4:
                     yield packed(waiting)
                     waiting, held = [], 0
@@ -277,8 +303,11 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = 200) ->
     for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist()):
         seen[bucket * slots // 8:(bucket + 1) * slots // 8] = np.frombuffer(bits, np.uint8)
 
-    windows = texts.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _window_names(length, buckets, slots, seen), _ROWS_SQL)
+    candidates = _Candidates(length, buckets, slots, seen)
+    alike = (texts.mapInArrow(_with_least_name(candidates), "text string, least long")
+             .hint("rebalance", F.col("least")).sortWithinPartitions("least"))
+    windows = alike.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _window_names(candidates, buckets), _ROWS_SQL)
     part = F.when(F.col("bucket") < 0, -1 - F.pmod(F.xxhash64("texts"), F.lit(buckets)))
     places = keep(windows.groupBy(F.coalesce(part, F.col("bucket").cast("long")))
                   .applyInPandas(_repeated_windows, "text_hash long, places binary")
