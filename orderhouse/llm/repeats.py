@@ -73,6 +73,12 @@ def _bucket(found: np.ndarray, buckets: int) -> np.ndarray:
     return ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _slots_of(low: np.ndarray, slots: int) -> np.ndarray:
+    """Three filter slots of a bucket for the low half of each name."""
+    spread = mixed(low.astype(np.uint64))[:, None] >> np.array([0, 21, 42], np.uint64)
+    return (spread & np.uint64((1 << 22) - 1)) % np.uint64(slots)
+
+
 def _sample_names(length: int, buckets: int):
     """Low halves of the sampled names by bucket, each at most twice in a batch."""
     depth = length - CYCLE + 1
@@ -109,7 +115,7 @@ def _repeated_slots(slots: int):
         found = np.sort(np.concatenate([np.frombuffer(x, "<u4") for x in group["names"]]))
         again = np.unique(found[1:][found[1:] == found[:-1]])
         bits = np.zeros(slots, bool)
-        bits[again % slots] = True
+        bits[_slots_of(again, slots)] = True
         return pd.DataFrame({"bucket": [group["bucket"].iloc[0]],
                              "bits": [np.packbits(bits).tobytes()]})
     return repeated
@@ -125,10 +131,10 @@ class _Candidates:
     def _near_repeat(self, start: int, data: np.ndarray) -> np.ndarray:
         own = names(data, self.depth)
         at = np.flatnonzero(_SAMPLED[(start + np.arange(len(own))) % CYCLE])
-        slot = _bucket(own[at], self.buckets) * np.uint64(self.slots) + (
-            own[at].astype("<u4") % np.uint64(self.slots))
+        slot = (_bucket(own[at], self.buckets)[:, None] * np.uint64(self.slots)
+                + _slots_of(own[at].astype("<u4"), self.slots))
         bit = self.seen[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7)))
-        at = at[bit & 1 == 1]
+        at = at[(bit & 1 == 1).all(1)]
         change = np.zeros(len(own) + CYCLE + 1, np.int32)
         np.add.at(change, np.maximum(at - CYCLE + 1, 0), 1)
         np.add.at(change, at + 1, -1)
