@@ -8,7 +8,7 @@ passage that very many texts share makes few candidates.
 
 Texts that share a signature, and are of like size, meet in the cluster of the signature's
 smallest set.  Clusters are cut into chunks of bounded size and every two chunks meet in one
-task.  There the first fifth of each set, in the common order, shows exactly which sets can't
+task.  There a small first part of each set, in the common order, shows exactly which sets can't
 reach the similarity with any other; only the rest are read whole and verified.  Tasks hand
 on only the links that hold their groups together, and connected components join them.
 
@@ -35,7 +35,6 @@ FREQUENT = 64               # sets that hold a frequent shingle, at least
 MAX_FREQUENT = 1 << 16      # the most frequent shingles only; others count as rare
 CHUNK = 256
 TASK_ROWS = 1024
-HEAD = 5                    # the first 1/HEAD of a set rules out most partners
 _COLUMNS = 4096
 
 
@@ -171,6 +170,15 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def head_share(percent: int) -> int:
+    """The first ``1/share`` of a set rules out partners that have a third in common with it.
+
+    Similar sets of one size differ in (100 - percent) / (100 + percent) of their shingles at
+    most; half as many again show that two sets differ in more.
+    """
+    return max(1, (100 + percent) * 2 // (3 * (100 - percent))) if percent < 100 else 1
+
+
 def _possible(percent: int):
     def possible(nodes: np.ndarray, sizes: np.ndarray, heads: list[np.ndarray]) -> tuple:
         """Sets that may be similar to another one, by what their heads have in common.
@@ -270,7 +278,8 @@ def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
         clusters.select("leader", F.col("leader").alias("node")).distinct())
     hashes = (described.filter("node is not null").groupBy("node")
               .agg(F.min("text_hash").alias("text_hash")))
-    able = keep(_compared(clusters, docs, hashes, text, words, HEAD, _possible(percent))
+    able = keep(_compared(clusters, docs, hashes, text, words, head_share(percent),
+                          _possible(percent))
                 .select("leader", F.col("a").alias("node")).distinct())
     return _compared(able, docs, hashes, text, words, 1, _linked(percent)).select("a", "b")
 
