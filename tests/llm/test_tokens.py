@@ -49,13 +49,18 @@ def test_sentence_pieces(table, odd_rows):
         assert row.n_tokens == len(model.encode(row.text or ""))
 
 
-def test_best_fit_never_overfills():
+def test_best_fit_matches_trying_every_bin():
     rng = random.Random(1)
     lengths = [rng.randint(1, 100) for _ in range(2000)]
     bins, offsets, fills = best_fit(lengths, 100)
-    # Items over half a bin can't share one, so no packing needs fewer bins than these.
-    least = max(sum(lengths) / 100, sum(x > 50 for x in lengths))
-    assert max(fills) <= 100 and len(fills) <= 1.01 * least + 1
+    tried: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        fits = [i for i, fill in enumerate(tried) if fill + length <= 100]
+        if fits:
+            tried[max(fits, key=tried.__getitem__)] += length
+        else:
+            tried.append(length)
+    assert sorted(fills) == sorted(tried)
     spans = sorted(zip(bins, offsets, lengths))
     for (a, start, size), (b, following, _) in zip(spans, spans[1:]):
         assert following == (start + size if a == b else 0)
