@@ -35,6 +35,7 @@ FREQUENT = 64               # sets that hold a frequent shingle, at least
 MAX_FREQUENT = 1 << 16      # the most frequent shingles only; others count as rare
 CHUNK = 256
 TASK_ROWS = 1024
+SHINGLES_HELD = 1_000_000   # in a task's memory at once
 _COLUMNS = 4096
 
 
@@ -108,7 +109,7 @@ def _describe(words: int):
                 sizes.append(len(own))
                 waiting.append(own)
                 held += len(own)
-                if held > 4_000_000:
+                if held > SHINGLES_HELD:
                     yield often()
                     waiting, held = [], 0
             none = pa.nulls(len(nodes), pa.int64())
@@ -141,12 +142,14 @@ def _sets(words: int, share: int):
     """Node, size and the first ``1/share`` of each text's set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [x for x in (shingle_set(t.as_py(), words) for t in batch.column(0)) if len(x)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_number(x) for x in own], pa.int64()),
-                 pa.array([len(x) for x in own], pa.int64()),
-                 pa.array([x[:-(-len(x) // share)].tobytes() for x in own], pa.binary())],
-                ["node", "size", "shingles"])
+            for start in range(0, len(batch), 500):
+                own = [shingle_set(t.as_py(), words) for t in batch.column(0)[start:start + 500]]
+                own = [x for x in own if len(x)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([set_number(x) for x in own], pa.int64()),
+                     pa.array([len(x) for x in own], pa.int64()),
+                     pa.array([x[:-(-len(x) // share)].tobytes() for x in own], pa.binary())],
+                    ["node", "size", "shingles"])
     return sets
 
 
