@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm.frames import keep
 
-QUERY_BLOCK = 1024
-SLICE = 1024
+QUERY_BLOCK = 1 << 14
+SLICE = 1 << 13
+TILE = 1 << 16   # scores accumulated at a time, few enough for a processor's cache
+_NONE = np.iinfo(np.int64).min
 
 
 def quantised(vector: Column, scale: int = 64) -> Column:
@@ -31,44 +33,58 @@ def quantised(vector: Column, scale: int = 64) -> Column:
     return F.when(sound, F.transform(x, lambda v: F.floor(v * scale).cast("long")))
 
 
-def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of all rows, one term after another."""
-    scores = np.zeros((len(queries), len(candidates)), np.int64)
-    for term in range(min(queries.shape[1], candidates.shape[1])):
-        asking = np.flatnonzero(queries[:, term])
-        postings = np.flatnonzero(candidates[:, term])
-        weights = np.outer(queries[asking, term], candidates[postings, term])
-        if len(asking) == len(queries) and len(postings) == len(candidates):
-            scores += weights
-        elif weights.size:
-            scores[np.ix_(asking, postings)] += weights
-    return scores
-
-
-def _dense(rows: pd.Series) -> np.ndarray:
-    """Rows of one width; shorter vectors lack the last terms."""
-    wide = max(map(len, rows), default=0)
-    out = np.zeros((len(rows), wide), np.int64)
+def _postings(rows: pd.Series) -> np.ndarray:
+    """Weights of all rows for each term; rows of fewer terms have 0 for the last ones."""
+    out = np.zeros((max(map(len, rows), default=0), len(rows)), np.int64)
     for i, row in enumerate(rows):
-        out[i, :len(row)] = row
+        out[:len(row), i] = row
     return out
 
 
+def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Inner products of all queries and candidates, one term after another.
+
+    Terms that no query of the tile holds are skipped, and so are those without postings.
+    """
+    scores = np.zeros((queries.shape[1], candidates.shape[1]), candidates.dtype)
+    part = np.empty_like(scores)
+    for asked, posted in zip(queries, candidates):
+        if asked.any() and posted.any():
+            scores += np.multiply.outer(asked, posted, out=part)
+    return scores.astype(np.int64)
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's k highest scores; of equal ones the first columns."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if k < scores.shape[1] else _NONE
+    row, column = np.nonzero((scores >= least) & (scores > _NONE))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[rank < k], column[rank < k]
+
+
 def _best(k: int):
     def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_row", "query_id", "vec_id", "score"]
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         candidates = candidates.sort_values("vec_id", ignore_index=True)
-        scores = _scores(_dense(queries["weights"]), _dense(candidates["weights"]))
+        asked, posted = _postings(queries["weights"]), _postings(candidates["weights"])
+        if asked.size and posted.size:
+            most = float(np.abs(asked).max()) * float(np.abs(posted).max()) * len(asked)
+            if most < 2 ** 31:  # half the width is twice the speed
+                asked, posted = asked.astype(np.int32), posted.astype(np.int32)
         ids, rows = candidates["vec_id"].to_numpy(), candidates["row"].to_numpy()
-        found = []
-        for query, query_id, own in zip(queries["row"], queries["vec_id"], scores):
-            others = np.flatnonzero(rows != query)
-            top = others[np.argsort(-own[others], kind="stable")[:k]]
-            found.append(pd.DataFrame({"query_row": query, "query_id": query_id,
-                                       "vec_id": ids[top], "score": own[top]}))
-        return pd.concat(found)[columns]
+        query_ids, query_rows = queries["vec_id"].to_numpy(), queries["row"].to_numpy()
+        found = [np.zeros((4, 0), np.int64)]
+        step = max(1, TILE // max(len(ids), 1))
+        for start in range(0, len(query_ids) if len(ids) else 0, step):
+            own = query_rows[start:start + step]
+            scores = _scores(asked[:, start:start + step], posted)
+            scores[own[:, None] == rows] = _NONE
+            query, place = _highest(scores, k)
+            found.append(np.stack([own[query], query_ids[start + query], ids[place],
+                                   scores[query, place]]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T,
+                            columns=["query_row", "query_id", "vec_id", "score"])
     return best
 
 
