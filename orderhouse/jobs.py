@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.plans import approx, audit, profile, quality, refresh, risk
+from orderhouse.plans import approx, audit, buyers, profile, quality, refresh, risk
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
@@ -380,3 +380,54 @@ def seller_shipping_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     model = RetailModel(spark, source_dir)
     return orders_plan.seller_shipping_delays(model.stored["shop_orders"],
                                               model.plain["order_items"])
+
+
+# ---------------------------------------------------------------------- buyers
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str,
+                               status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Share of the buyers won in each month who buy again in later months."""
+    model = RetailModel(spark, source_dir)
+    return buyers.retention_cohorts(model.clean_plain["shop_orders"],
+                                    buyers.account_buyers(model.raw["customers"]), status)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str,
+                        status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    model = RetailModel(spark, source_dir)
+    return buyers.rfm_scores(model.report_lines(with_product=False),
+                             buyers.account_buyers(model.raw["customers"]), status)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str,
+                             store: TableStore | None = None) -> DataFrame:
+    """Every address of each customer account as numbered versions, written as a table.
+
+    The extracts extend the history that ``store`` holds.  Without a store, or
+    with one that holds none, a new history starts.
+    """
+    known = None
+    if store is not None and store.exists("customer_address_history"):
+        known = store.read("customer_address_history")
+    store = store or TableStore.in_warehouse_dir(spark)
+    store.write("customer_address_history", buyers.extend_address_history(
+        known, RetailModel(spark, source_dir).clean["customers"]))
+    return store.read("customer_address_history")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str,
+                             min_orders: int = 2) -> DataFrame:
+    """Products found in the same orders, and how far beyond chance they are."""
+    return buyers.products_bought_together(RetailModel(spark, source_dir).plain["order_items"],
+                                           min_orders)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str,
+                             from_week: _dt.date = _dt.date(2018, 9, 17),
+                             weeks: int = 4) -> DataFrame:
+    """Items of each category expected in each of the coming weeks."""
+    model = RetailModel(spark, source_dir)
+    return buyers.category_demand_forecast(model.report_lines(), model.report_dims["dim_product"],
+                                           from_week, weeks)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from bisect import bisect_left
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ import regex
 
 from helpers import assert_same_rows, rows_of
 from orderhouse import jobs
+from orderhouse.plans.buyers import extend_address_history
 
 MISSING = "\x00missing"
 REGIONS = {s: r for r, states in {
@@ -406,3 +408,93 @@ def test_seller_shipping_delays(spark, case):
     expected = [(s, n, late, float(f"{late / n:.4f}")) for s, (n, late) in counts.items()]
     expected.sort(key=lambda r: (-r[2], r[0] is None, r[0] or ""))
     assert_same_rows(rows_of(jobs.seller_shipping_delays(spark, source)), expected, ordered=True)
+
+
+PERIOD = dt.datetime(2016, 1, 1), dt.datetime(2019, 1, 1)
+
+
+def _buyers(model):
+    return {c["customer_id"]: c["customer_unique_id"]
+            for c in model.firsts(model.customers, "customer_id") if c["customer_id"]}
+
+
+def test_customer_retention_cohorts(spark, case):
+    source, model = case
+    buyer_of, months = _buyers(model), {}
+    for o in model.orders:
+        if (o["order_status"] == "Delivered" and o["ts"] and PERIOD[0] <= o["ts"] <= PERIOD[1]
+                and o["customer_id"] in buyer_of):
+            months.setdefault(buyer_of[o["customer_id"]], set()).add(
+                o["ts"].year * 12 + o["ts"].month - 1)
+    active = {}
+    for bought in months.values():
+        for month in bought:
+            key = min(bought), month
+            active[key] = active.get(key, 0) + 1
+    expected = [(dt.date(first // 12, first % 12 + 1, 1), month - first, active[first, first], n,
+                 float(f"{n / active[first, first]:.12g}"))
+                for (first, month), n in active.items()]
+    assert_same_rows(rows_of(jobs.customer_retention_cohorts(spark, source)), expected)
+
+
+def test_customer_rfm_scores(spark, case):
+    source, model = case
+    buyer_of, bought = _buyers(model), {}
+    for f in model.fact():
+        if (f["order_status"] == "Delivered" and f["ts"] and PERIOD[0] <= f["ts"] <= PERIOD[1]
+                and f["customer"] in buyer_of):
+            bought.setdefault(buyer_of[f["customer"]], []).append(f)
+    rows = [(buyer, max(f["ts"] for f in own), len({f["order_id"] for f in own} - {None}),
+             _exact_sum([f["total_amount"] for f in own]) or 0.0) for buyer, own in bought.items()]
+    scores = []
+    for i in (1, 2, 3):
+        values = sorted(r[i] for r in rows)
+        scores.append([1 + 5 * bisect_left(values, r[i]) // len(rows) for r in rows])
+    assert_same_rows(rows_of(jobs.customer_rfm_scores(spark, source)),
+                     [r + s for r, s in zip(rows, zip(*scores))])
+
+
+def test_customer_address_history(spark, case):
+    source, model = case
+    versions = {}
+    for c in model.customers:
+        if c["customer_id"] is None:
+            continue
+        own = versions.setdefault(c["customer_id"], [])
+        address = (c["customer_zip_code_prefix"], c["customer_city"], c["customer_state"],
+                   c["customer_region"])
+        if own and own[-1][0] == address:
+            own[-1][1] += 1
+        else:
+            own.append([address, 1])
+    expected = [(customer, i + 1, *address, n, i + 1 == len(own))
+                for customer, own in versions.items() for i, (address, n) in enumerate(own)]
+    assert_same_rows(rows_of(jobs.customer_address_history(spark, source)), expected)
+
+
+def test_address_history_grows_by_batches(spark):
+    columns = ("customer_id string, customer_zip_code_prefix string, customer_city string, "
+               "customer_state string, _ord int")
+    rows = [("a", "1", "X", "SP", 0), ("a", "1", "X", "SP", 1), ("b", None, None, None, 2),
+            ("a", "2", "Y", "RJ", 3), (None, "9", "Z", "SP", 4), ("b", None, None, None, 5),
+            ("a", "1", "X", "SP", 6), ("c", "3", "Z", None, 7)]
+    whole = rows_of(extend_address_history(None, spark.createDataFrame(rows, columns)))
+    for cut in range(1, len(rows)):
+        history = extend_address_history(None, spark.createDataFrame(rows[:cut], columns))
+        both = extend_address_history(history, spark.createDataFrame(rows[cut:], columns))
+        assert_same_rows(rows_of(both), whole)
+    assert sorted(r[:2] for r in whole) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_category_demand_forecast(spark, case):
+    source, model = case
+    start = dt.datetime(2018, 9, 17)
+    category = {(r[1] or MISSING): r[2] for r in model.dim_product()}
+    recent = {}
+    for f in model.fact():
+        if f["product"] and f["ts"] and PERIOD[0] <= f["ts"] < start:
+            name = category[f["product"]]
+            recent[name] = recent.get(name, 0) + (f["ts"] >= start - dt.timedelta(weeks=8))
+    expected = [(name, start.date() + dt.timedelta(weeks=i), n / 8)
+                for name, n in recent.items() for i in range(4)]
+    assert_same_rows(rows_of(jobs.category_demand_forecast(spark, source)), expected)

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of, sql_rows
 from orderhouse import jobs
-from orderhouse.plans import clean, quality, reports, star
+from orderhouse.plans import buyers, clean, quality, reports, star
 
 CASES = [
     ("clean_customers", clean.CLEAN_CUSTOMERS_SQL, False),
@@ -18,6 +18,7 @@ CASES = [
     ("monthly_revenue", reports.MONTHLY_REVENUE_SQL, True),
     ("revenue_by_region", reports.REVENUE_BY_REGION_SQL, True),
     ("delivery_performance", reports.DELIVERY_PERFORMANCE_SQL, True),
+    ("products_bought_together", buyers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("data_quality_report", quality.DATA_QUALITY_REPORT_SQL, True),
     ("check_nulls", quality.CHECK_NULLS_SQL, True),
     ("check_duplicates", quality.CHECK_DUPLICATES_SQL, True),
