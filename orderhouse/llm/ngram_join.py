@@ -257,7 +257,9 @@ def _compared(clusters: DataFrame, docs: DataFrame, hashes: DataFrame, text: str
             .mapInArrow(_sets(words, share), "node long, size long, shingles binary")
             .groupBy("node").agg(F.first("size").alias("size"),
                                  F.first("shingles").alias("shingles")))
-    tasks = ceil(clusters.count() / TASK_ROWS) + 1
+    # Each set travels once per chunk of its cluster, so these copies are what tasks hold.
+    copies = sizes.agg(F.sum(F.col("n") * chunks)).first()[0] or 0
+    tasks = ceil(copies / TASK_ROWS) + 1
     return (members.join(sets, "node")
             .groupBy(F.pmod(F.xxhash64("leader", "x", "y"), F.lit(tasks)))
             .applyInPandas(_each_group(compare), "leader long, a long, b long"))

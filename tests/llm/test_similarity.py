@@ -5,12 +5,15 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from orderhouse.llm import ngram_join
 from orderhouse.llm.components import connected_components
 from orderhouse.llm.ngram_join import drop_near_duplicates, mark_near_duplicates, signatures
 from orderhouse.llm.repeats import COVER, CYCLE, repeated_passages
 from orderhouse.llm.search import quantised, top_k
+from orderhouse.llm.shingles import shingle_set
 
 
 def near_copies(seed: int) -> list[tuple]:
@@ -61,6 +64,22 @@ def test_similar_sets_share_a_signature_however_many_are_frequent():
                 assert np.intersect1d(signatures(a, often, 85), signatures(b, often, 85)).size
 
 
+def test_tasks_stay_small_however_large_a_cluster(spark, monkeypatch):
+    def count_rows(compare):
+        return lambda rows: pd.DataFrame({"leader": [len(rows)], "a": [0], "b": [0]})
+
+    monkeypatch.setattr(ngram_join, "_each_group", count_rows)
+    texts = [f"text{i}" for i in range(6000)]
+    nodes = [ngram_join.set_number(shingle_set(t, 5)) for t in texts]
+    docs = spark.createDataFrame(list(zip(texts, nodes)), "text string, node long")
+    clusters = docs.select(F.lit(min(nodes)).alias("leader"), "node")
+    hashes = docs.select("node", F.xxhash64("text").alias("text_hash"))
+    held = [r.leader for r in ngram_join._compared(
+        clusters, docs, hashes, "text", 5, 1, None).collect()]
+    assert sum(held) == 6000 * 24  # every set meets all 24 chunks
+    assert max(held) < 8 * ngram_join.TASK_ROWS
+
+
 def test_odd_rows_in_similarity(table, odd_rows):
     found = mark_near_duplicates(table(odd_rows)).collect()
     assert len(found) == len(odd_rows)
