@@ -49,13 +49,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Order all documents so that any stretch of them holds the target mix of sources."""
-    return mixing.in_mix_order(mixing.mix_sources(docs))
+    return mixing.in_mix_order(mixing.mix_sources(docs), keep_place=True)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens, neighbours in the mix together."""
+    """Pack the documents into sequences of 1024 tokens, numbered by their place in the mix."""
     share_code(spark)
-    return packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"),
+                                  order=mixing.PLACE)
 
 
 STAGES = [

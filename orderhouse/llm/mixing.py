@@ -23,6 +23,7 @@ PERIOD = 4096
 BLOCK_BYTES = 1 << 18
 MAX_PARTS = 512
 REST = "*"
+PLACE = ("mix_slot", "mix_order")
 
 
 def shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -133,7 +134,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
             .select(*given, slot.cast("long").alias("mix_slot"), "mix_order"))
 
 
-def in_mix_order(mixed: DataFrame) -> DataFrame:
-    """The documents sorted by their place, so files read one after another follow the mix."""
-    return (mixed.repartitionByRange("mix_slot", "mix_order")
-            .sortWithinPartitions("mix_slot", "mix_order").drop("mix_slot", "mix_order"))
+def in_mix_order(mixed: DataFrame, keep_place: bool = False) -> DataFrame:
+    """The documents sorted by their place, so files read one after another follow the mix.
+
+    Steps that don't read files in order need the place itself: ``keep_place`` leaves it in.
+    """
+    ordered = mixed.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    return ordered if keep_place else ordered.drop(*PLACE)

@@ -6,6 +6,10 @@ best fit, longest first.  Nearly full sequences are finished.  Underfull ones be
 single items: rounds of best fit merge them across tasks, in groups of bounded size,
 until one group holds them all or merging no longer pays.
 
+Documents with an order are packed in short stretches of it instead, and sequences are
+numbered by their place, so reading them by number follows the order.  An underfull
+sequence waits for one more stretch; none is merged across tasks.
+
 A sequence is never longer than its capacity, pieces lie in it without gaps, and every
 token of every document is placed once.
 """
@@ -13,7 +17,7 @@ token of every document is placed once.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from math import ceil
 from zlib import crc32
 
@@ -31,6 +35,7 @@ from orderhouse.llm.tokens import encoder, read_tokenizer
 NEARLY_FULL = 0.98
 LOCAL_ITEMS = 50_000
 GROUP_ITEMS = 200
+STRETCH = 512               # sequences' worth of tokens that are packed together in order
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
@@ -68,35 +73,56 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, n_tokens, capacity))]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: tuple[str, bytes], end_id: int,
+             capacity: int, most: int) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+    """Pieces of the documents and, for each piece, the document's other columns.
+
+    A part ends with its batch or once it holds ``most`` tokens.
+    """
+    encode = encoder(*tokenizer)
+    end = np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        keys = batch.select(range(batch.num_columns - 1))
+        source, rows, held = [], [], 0
+        for i, text in enumerate(batch.column(batch.num_columns - 1)):
+            ids = encode.ids(text.as_py() or "") + end
+            for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                source.append(i)
+                rows.append((piece, start, length, crc32(ids[4 * start:4 * (start + length)])))
+            held += len(ids) // 4
+            if held >= most:
+                yield keys.take(pa.array(source, "int64")), rows
+                source, rows, held = [], [], 0
+        if rows:  # take() copies, so the batch with its texts can go
+            yield keys.take(pa.array(source, "int64")), rows
+
+
+def _placed(keys: pa.Table, rows: np.ndarray, sequence: np.ndarray, offset: np.ndarray,
+            fill: np.ndarray) -> pa.RecordBatch:
+    """Result rows of pieces whose place is known."""
+    piece, start, length, checksum = rows.T
+    out = [*(c.combine_chunks() for c in keys.combine_chunks().columns), *map(pa.array, (
+        piece.astype("int32"), start, length, checksum, sequence, offset, fill))]
+    return pa.RecordBatch.from_arrays(out, [*keys.column_names, *PIECE_COLUMNS, "fill"])
+
+
 def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(*tokenizer)
-        end = np.array([end_id], "<u4").tobytes()
         next_bin = TaskContext.get().partitionId() << 33
 
         def packed(keys: list[pa.RecordBatch], rows: list[tuple]) -> pa.RecordBatch:
             nonlocal next_bin
-            piece, start, length, checksum = map(np.array, zip(*rows))
-            bins, offsets, fills = best_fit(length.tolist(), capacity)
+            rows = np.array(rows, "int64")
+            bins, offsets, fills = best_fit(rows[:, 2].tolist(), capacity)
             bins = np.array(bins)
-            table = pa.Table.from_batches(keys).combine_chunks()
-            out = [*(c.combine_chunks() for c in table.columns), *map(pa.array, (
-                piece.astype("int32"), start, length, checksum, bins + next_bin,
-                np.array(offsets, "int64"), np.array(fills, "int64")[bins]))]
-            next_bin += len(fills)
-            return pa.RecordBatch.from_arrays(out, [*table.column_names, *PIECE_COLUMNS, "fill"])
+            first, next_bin = next_bin, next_bin + len(fills)
+            return _placed(pa.Table.from_batches(keys), rows, bins + first,
+                           np.array(offsets, "int64"), np.array(fills, "int64")[bins])
 
         keys, rows = [], []
-        for batch in batches:
-            source = []
-            for i, text in enumerate(batch.column(batch.num_columns - 1)):
-                ids = encode.ids(text.as_py() or "") + end
-                for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    source.append(i)
-                    rows.append((piece, start, length,
-                                 crc32(ids[4 * start:4 * (start + length)])))
-            # take() copies, so the batch with its texts can go
-            keys.append(batch.select(range(batch.num_columns - 1)).take(pa.array(source, "int64")))
+        for own, pieces in _encoded(batches, tokenizer, end_id, capacity, LOCAL_ITEMS * capacity):
+            keys.append(own)
+            rows += pieces
             if len(rows) >= LOCAL_ITEMS:
                 yield packed(keys, rows)
                 keys, rows = [], []
@@ -105,6 +131,67 @@ def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
     return pack
 
 
+def _pack_in_order(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
+    """Best fit within stretches; what stays underfull is packed once more with the next one."""
+    enough = int(capacity * NEARLY_FULL)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_bin = TaskContext.get().partitionId() << 33
+        # Pieces that wait, the item (a begun sequence) each is part of, and its offset there.
+        waiting, rows = None, np.zeros((0, 4), "int64")
+        item = inside = np.zeros(0, "int64")
+
+        def packed(last: bool) -> pa.RecordBatch:
+            nonlocal next_bin, waiting, rows, item, inside
+            sizes = np.bincount(item, rows[:, 2]).astype("int64")
+            bins, offsets, fills = (np.array(x, "int64")
+                                    for x in best_fit(sizes.tolist(), capacity))
+            finished = (fills >= enough) | last
+            finished[bins[:begun]] = True
+            own, offset = bins[item], offsets[item] + inside
+            # A sequence's place is that of its longest item.
+            place = np.zeros(len(fills), "int64")
+            heads = np.flatnonzero(offsets == 0)
+            place[bins[heads]] = heads
+            order = np.flatnonzero(finished)
+            order = order[np.argsort(place[order])]
+            number = np.zeros(len(fills), "int64")
+            number[order] = next_bin + np.arange(len(order))
+            next_bin += len(order)
+            go = finished[own]
+            out = _placed(waiting.filter(pa.array(go)), rows[go], number[own[go]], offset[go],
+                          fills[own[go]])
+            waiting, rows, inside = waiting.filter(pa.array(~go)), rows[~go], offset[~go]
+            item = np.unique(own[~go], return_inverse=True)[1]
+            return out
+
+        begun, keys, held = 0, [], 0
+
+        def take() -> None:
+            nonlocal waiting, rows, item, inside, begun, keys
+            begun = int(item.max()) + 1 if len(item) else 0
+            fresh = np.array([r for _, own in keys for r in own], "int64").reshape(-1, 4)
+            tables = [pa.Table.from_batches([k for k, _ in keys])] if keys else []
+            waiting = pa.concat_tables(([] if waiting is None else [waiting]) + tables)
+            rows = np.concatenate([rows, fresh])
+            item = np.concatenate([item, begun + np.arange(len(fresh))])
+            inside = np.concatenate([inside, np.zeros(len(fresh), "int64")])
+            keys = []
+
+        most = STRETCH * capacity
+        for part in _encoded(batches, tokenizer, end_id, capacity, most):
+            keys.append(part)
+            held += sum(r[2] for r in part[1])
+            if held >= most:
+                take()
+                yield packed(last=False)
+                held = 0
+        if keys or len(rows):
+            take()
+            yield packed(last=True)
+    return pack
+
+
 def _merge_group(capacity: int):
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["fill", "bin"], ascending=False, ignore_index=True)
@@ -119,7 +206,7 @@ def _merge_group(capacity: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                   text: str = "text", rounds: int = 8) -> DataFrame:
+                   text: str = "text", rounds: int = 8, order: Sequence[str] = ()) -> DataFrame:
     """One row per piece of each document: the other columns of ``docs`` and its place.
 
     ``piece`` counts a document's pieces from 0, ``start`` and ``length`` are its span of
@@ -127,12 +214,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     the ids as little-endian unsigned 32-bit numbers, by which a loader can verify what it
     encodes, and the piece lies at ``offset`` of sequence ``sequence_id``.  A null text
     counts as empty and takes one token.  Columns of these names in ``docs`` are replaced.
+
+    With ``order``, columns by which the documents are sorted, sequences read by
+    ``sequence_id`` follow that order to within two stretches of ``STRETCH`` sequences.
     """
     given = [c for c in docs.columns if c not in (text, *PIECE_COLUMNS, "fill")]
     tokenizer = read_tokenizer(docs.sparkSession, tokenizer_path)
     schema = T.StructType([
         *(docs.schema[c] for c in given), T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in [*PIECE_COLUMNS[1:], "fill"])])
+    if order:
+        return (docs.select(*given, text).repartitionByRange(*order).sortWithinPartitions(*order)
+                .mapInArrow(_pack_in_order(tokenizer, end_id, capacity), schema).drop("fill"))
     pieces = keep(docs.select(*given, text).mapInArrow(
         _pack_task(tokenizer, end_id, capacity), schema))
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orderhouse.llm.packing import best_fit, pack_documents
+import corpus_pipeline
+from orderhouse.llm.packing import STRETCH, best_fit, pack_documents
 from orderhouse.llm.tokens import count_tokens, encoder, slices, tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -81,3 +82,24 @@ def test_packing_round_trip(table, odd_rows, reference):
             assert crc32(part.tobytes()) == piece.ids_crc32
     assert pieces["sequence_id"].nunique() <= 1.03 * pieces["length"].sum() / 1024 + 1
     assert pack_documents(table([]), PATH).count() == 0
+
+
+def test_packed_sequences_follow_the_mix(spark):
+    """Sources that the mix interleaves stay interleaved when sequences are read by number."""
+    rng = random.Random(5)
+    rows = [(i, "word " * rng.randint(1, 1500), "ab"[i % 4 == 0]) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").localCheckpoint()
+    pieces = corpus_pipeline.packed(spark, mixed, "").toPandas()
+    assert pieces["length"].sum() == sum(len(r[1]) // 5 + 2 for r in rows)
+    bins = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
+    assert (bins["length"].cumsum() - pieces["length"] == pieces["offset"]).all()
+    assert bins["length"].sum().max() <= 1024
+    assert bins.ngroups <= 1.01 * pieces["length"].sum() / 1024 + 8
+
+    order = {r.doc_id: i for i, r in enumerate(
+        mixed.orderBy("mix_slot", "mix_order").select("doc_id").collect())}
+    pieces = pieces.sort_values(["sequence_id", "offset"])
+    mixed_order = pieces.assign(place=pieces["doc_id"].map(order)).sort_values("place")
+    moved = (mixed_order["length"].cumsum() - pieces["length"].cumsum()).abs().max()
+    assert moved <= 2.1 * STRETCH * 1024
