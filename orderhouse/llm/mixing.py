@@ -16,12 +16,17 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.llm.frames import keep
+
 PERIOD = 4096
 BLOCK_BYTES = 1 << 18
+BLOCK_GRAINS = 8
+RUN_GRAINS = 1024
 MAX_PARTS = 512
+BROADCAST_ROWS = 1 << 18
 REST = "*"
 PLACE = ("mix_slot", "mix_order")
 
@@ -86,6 +91,57 @@ def _part(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
+def _few(table: DataFrame) -> DataFrame:
+    """The table, computed once, and sent to every task if it is small."""
+    table = keep(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None,
+           tempering: float) -> DataFrame:
+    """Part, bytes and weight of each source, and for how much of its part it lasts.
+
+    Small sources share parts.  One that is to hold its weight until it runs out lasts for
+    bytes / weight, and those that last about equally long are in one part, so the part's
+    weight is right for as long as it has documents.
+    """
+    sizes = rows.groupBy("doc_part").agg(F.sum("doc_bytes").alias("bytes"))
+    if weights is None:
+        sizes = sizes.withColumn("weight", F.pow("bytes", F.lit(float(tempering))))
+    else:
+        named = rows.sparkSession.createDataFrame(
+            [("" if s is None else f"={s}", max(float(w), 0.0)) for s, w in weights.items()],
+            "doc_part string, weight double")
+        sizes = sizes.join(named, "doc_part", "left").fillna(0.0, ["weight"])
+    sizes = keep(sizes)
+    largest = (sizes.orderBy(F.desc("bytes"), "doc_part").limit(MAX_PARTS)
+               .select("doc_part", F.col("doc_part").alias("mix_part")))
+    lasts = F.when(F.col("weight") > 0, F.log2("bytes") - F.log2("weight"))
+    like = F.floor(F.greatest(F.least("lasts", F.lit(64)), F.lit(-64))).cast("string")
+    like = F.when(F.col("lasts").isNotNull(), F.concat(F.lit(REST), like))
+    lanes = keep(sizes.withColumn("lasts", lasts).join(F.broadcast(largest), "doc_part", "left")
+                 .withColumn("mix_part", F.coalesce("mix_part", like, F.lit(REST))))
+    longest = lanes.groupBy("mix_part").agg(F.max("lasts").alias("longest"))
+    span = F.coalesce(F.pow(F.lit(2.0), F.col("lasts") - F.col("longest")), F.lit(1.0))
+    return lanes.join(F.broadcast(longest), "mix_part").select(
+        "doc_part", "mix_part", "bytes", "weight", span.alias("span"))
+
+
+def _before(grains: DataFrame) -> DataFrame:
+    """Add the bytes of the part's earlier grains, first by runs of grains, then inside them."""
+    def earlier(*keys: str) -> Window:
+        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(
+            Window.unboundedPreceding, -1)
+
+    grains = grains.withColumn("run", F.floor(F.col("grain") / RUN_GRAINS))
+    runs = grains.groupBy("mix_part", "run").agg(F.sum("grain_bytes").alias("run_bytes"))
+    runs = runs.select("mix_part", "run", F.coalesce(
+        F.sum("run_bytes").over(earlier("mix_part", "run")), F.lit(0)).alias("run_before"))
+    inside = F.sum("grain_bytes").over(earlier("mix_part", "run", "grain"))
+    return grains.join(runs, ["mix_part", "run"]).withColumn(
+        "before", F.col("run_before") + F.coalesce(inside, F.lit(0)))
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 source: str = "source", text: str = "text", tempering: float = 0.7,
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -94,44 +150,47 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     ``weights`` gives each source its share of the bytes; sources it doesn't name get 0
     and follow at the end.  Without weights a source gets its size to the power
     ``tempering``, which lifts small sources.  The ``MAX_PARTS`` largest sources are
-    scheduled one by one, and all others share the blocks of one further part, so
-    what the driver holds is bounded.  Null sources count as a source.  Documents are
-    dealt to their source's blocks by a hash of their place in the table.
+    scheduled one by one.  All others share a few further parts, scheduled by the sum of
+    their members' weights and mixed inside by each member's own, so what the driver holds
+    is bounded.  Null sources count as a source.
+
+    The documents of a source come in random order, in grains of a fraction of a block, and
+    the bytes before a grain tell its block.
     """
     body = F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 1
-    sizes = docs.groupBy(_part(F.col(source)).alias("part")).agg(F.sum(body).alias("bytes"))
-    largest = {r.part: r.bytes for r in
-               sizes.orderBy(F.desc("bytes"), "part").limit(MAX_PARTS).collect()}
-    total = docs.agg(F.sum(body)).first()[0] if len(largest) == MAX_PARTS else None
-    if total and total > sum(largest.values()):
-        largest[REST] = total - sum(largest.values())
-    if weights is None:
-        wanted = {part: float(n) ** tempering for part, n in largest.items()}
-    else:
-        named = {"" if s is None else f"={s}": float(w) for s, w in weights.items()}
-        wanted = {part: named.get(part, 0.0) for part in largest}
-    counts = {part: max(1, round(n / block_bytes)) for part, n in largest.items()}
+    given = [c for c in docs.columns if c not in PLACE]
+    # Kept, as the random order has to be the same each time it is read.
+    rows = keep(docs.select(*given, _part(F.col(source)).alias("doc_part"), body.alias("doc_bytes"),
+                            F.xxhash64(F.monotonically_increasing_id()).alias("mix_order")))
+    lanes = keep(_lanes(rows, weights, tempering))
+    parts = lanes.groupBy("mix_part").agg(
+        F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).collect()
+    counts = {p.mix_part: max(1, round(p.bytes / block_bytes)) for p in parts}
     spark = docs.sparkSession
     known = F.broadcast(spark.createDataFrame(
-        list(counts.items()), "mix_part string, mix_blocks long"))
+        [(p.mix_part, counts[p.mix_part], p.bytes) for p in parts],
+        "mix_part string, mix_blocks long, part_bytes long"))
     plan = F.broadcast(spark.createDataFrame(
-        schedule(counts, wanted), "plan_part string, first_block long, end_block long, "
+        schedule(counts, {p.mix_part: p.weight for p in parts}),
+        "plan_part string, first_block long, end_block long, "
         "first_slot long, quota long, period long, slots array<int>"))
 
-    place = F.xxhash64(F.monotonically_increasing_id())
+    at = F.pmod("mix_order", F.lit(1 << 32)) / float(1 << 32) * F.col("span")
+    lanes = _few(lanes.join(known, "mix_part").select("doc_part", "mix_part", "span", "mix_blocks"))
+    rows = rows.join(lanes, "doc_part").withColumn(
+        "grain", F.floor(at * F.col("mix_blocks") * BLOCK_GRAINS))
+    grains = _before(rows.groupBy("mix_part", "grain").agg(F.sum("doc_bytes").alias("grain_bytes")))
+    block = F.floor(F.col("before") / F.col("part_bytes") * F.col("mix_blocks"))
     into = F.col("mix_block") - F.col("first_block")
     slot = (F.col("first_slot") + F.floor(into / F.col("quota")) * F.col("period")
             + F.get(F.col("slots"), (into % F.col("quota")).cast("int")))
-    given = [c for c in docs.columns if c not in ("mix_slot", "mix_order")]
-    rows = docs.withColumns({"doc_part": _part(F.col(source)), "mix_order": place})
-    return (rows.join(known, F.col("doc_part") == F.col("mix_part"), "left")
-            .withColumn("doc_part", F.coalesce("mix_part", F.lit(REST)))
-            .withColumn("mix_block", F.pmod("mix_order", F.coalesce(
-                "mix_blocks", F.lit(counts.get(REST, 1)))))
-            .join(plan, (F.col("doc_part") == F.col("plan_part"))
-                  & (F.col("mix_block") >= F.col("first_block"))
-                  & (F.col("mix_block") < F.col("end_block")))
-            .select(*given, slot.cast("long").alias("mix_slot"), "mix_order"))
+    slots = _few(grains.join(known, "mix_part")
+                 .withColumn("mix_block", F.least(block, F.col("mix_blocks") - 1))
+                 .join(plan, (F.col("mix_part") == F.col("plan_part"))
+                       & (F.col("mix_block") >= F.col("first_block"))
+                       & (F.col("mix_block") < F.col("end_block")))
+                 .select("mix_part", "grain", slot.cast("long").alias("mix_slot")))
+    return rows.join(slots, ["mix_part", "grain"]).select(*given, *PLACE)
 
 
 def in_mix_order(mixed: DataFrame, keep_place: bool = False) -> DataFrame:

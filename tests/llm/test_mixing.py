@@ -1,7 +1,9 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from orderhouse.llm import mixing
 from orderhouse.llm.mixing import in_mix_order, mix_sources, one_period, schedule, shares
 
 
@@ -35,3 +37,29 @@ def test_all_documents_stay(table, odd_rows):
         assert ordered.columns == docs.columns
         assert Counter(map(tuple, ordered.collect())) == Counter(map(tuple, docs.collect()))
     assert mix_sources(table([])).count() == 0
+
+
+def mixed_sizes(spark, sizes: dict[str, list[int]], weights=None, **options):
+    """Sources and text lengths of made-up documents in the order of their mix."""
+    rows = [(name, "x" * (n - 1)) for name, own in sizes.items() for n in own]
+    docs = spark.createDataFrame(rows, "source string, text string").repartition(5)
+    found = mix_sources(docs, weights, **options).toPandas()
+    assert len(found) == len(rows)
+    found["bytes"] = found["text"].str.len() + 1
+    return found.sort_values(["mix_slot", "mix_order"], ignore_index=True)
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_small_sources_keep_their_own_weight(spark, monkeypatch, named):
+    monkeypatch.setattr(mixing, "MAX_PARTS", 2)
+    sizes = {"a": [100] * 6000, "b": [100] * 5000, "c": [100] * 4000, "d": [100] * 2000,
+             "e": [100] * 1000}
+    weights = {"a": 1.0, "b": 1.0, "c": 1.0, "d": 2.0} if named else None
+    found = mixed_sizes(spark, sizes, weights, block_bytes=1000)
+    wanted = weights or {s: (100 * len(own)) ** 0.7 for s, own in sizes.items()}
+    start = found[:3000]["source"].value_counts()
+    for source in sizes:
+        share = wanted.get(source, 0) / sum(wanted.values())
+        assert abs(start.get(source, 0) / 3000 - share) < 0.03
+    if named:
+        assert set(found[-1000:]["source"]) == {"e"}
