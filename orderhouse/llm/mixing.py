@@ -1,9 +1,10 @@
 """Mixing sources to target weights by proportionally fair (Pfair) scheduling.
 
-Each source's documents are dealt into blocks of like size.  A source with weight
-w may release its k-th block at slot floor(k/w) and must place it before slot
-ceil((k+1)/w); taking the earliest deadline among released blocks fills every slot
-and keeps each source within one block of its share at any point of the mix.
+Each source's bytes, documents in random order, are cut into blocks of one size.  A
+source with weight w may release its k-th block at slot floor(k/w) and must place it
+before slot ceil((k+1)/w); taking the earliest deadline among released blocks fills
+every slot and keeps each source within one block of its share at any point of the
+mix.  In bytes a document and a grain of a block may come on top, as both stay whole.
 
 The schedule repeats after ``PERIOD`` slots once the weights are whole shares of
 it, so only one period has to be simulated and every block finds its slot by a

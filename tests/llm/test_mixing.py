@@ -63,3 +63,16 @@ def test_small_sources_keep_their_own_weight(spark, monkeypatch, named):
         assert abs(start.get(source, 0) / 3000 - share) < 0.03
     if named:
         assert set(found[-1000:]["source"]) == {"e"}
+
+
+def test_sources_keep_to_their_share_in_bytes(spark):
+    rng = np.random.default_rng(8)
+    sizes = {s: (1 + rng.pareto(1.5, n) * 100).clip(max=8000).astype(int).tolist()
+             for s, n in (("a", 20000), ("b", 20000))}
+    found = mixed_sizes(spark, sizes, {"a": 1.0, "b": 1.0}, block_bytes=10_000)
+    for source in sizes:
+        own = found[found["source"] == source]
+        blocks = own.groupby("mix_slot")["bytes"].sum()
+        placed, slots = blocks.cumsum().to_numpy(), blocks.index.to_numpy() + 1
+        until = slots < 0.8 * slots.max()
+        assert np.abs(placed - slots * 5_000)[until].max() < 3 * 10_000
