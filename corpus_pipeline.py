@@ -56,7 +56,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens, numbered by their place in the mix."""
     share_code(spark)
     return packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"),
-                                  order=mixing.PLACE)
+                                  order=mixing.PLACE, with_ids=True)
 
 
 STAGES = [
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; returns the packed pieces."""
+    """Apply all stages to the folder's documents; returns the packed pieces with their ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/corpus-{uuid4().hex}"
     for name, stage in STAGES:

@@ -74,27 +74,36 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: tuple[str, bytes], end_id: int,
-             capacity: int, most: int) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+             capacity: int, most: int,
+             with_ids: bool) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
     """Pieces of the documents and, for each piece, the document's other columns.
 
-    A part ends with its batch or once it holds ``most`` tokens.
+    ``with_ids`` adds the piece's ids to these columns.  A part ends with its batch or once it holds ``most`` tokens.
     """
     encode = encoder(*tokenizer)
     end = np.array([end_id], "<u4").tobytes()
+
+    def columns() -> pa.RecordBatch:  # take() copies, so the batch with its texts can go
+        own = keys.take(pa.array(source, "int64"))
+        return own.append_column("ids", pa.array(spans, pa.binary())) if with_ids else own
+
     for batch in batches:
         keys = batch.select(range(batch.num_columns - 1))
-        source, rows, held = [], [], 0
+        source, rows, spans, held = [], [], [], 0
         for i, text in enumerate(batch.column(batch.num_columns - 1)):
             ids = encode.ids(text.as_py() or "") + end
             for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                span = ids[4 * start:4 * (start + length)]
                 source.append(i)
-                rows.append((piece, start, length, crc32(ids[4 * start:4 * (start + length)])))
+                rows.append((piece, start, length, crc32(span)))
+                if with_ids:
+                    spans.append(span)
             held += len(ids) // 4
             if held >= most:
-                yield keys.take(pa.array(source, "int64")), rows
-                source, rows, held = [], [], 0
-        if rows:  # take() copies, so the batch with its texts can go
-            yield keys.take(pa.array(source, "int64")), rows
+                yield columns(), rows
+                source, rows, spans, held = [], [], [], 0
+        if rows:
+            yield columns(), rows
 
 
 def _placed(keys: pa.Table, rows: np.ndarray, sequence: np.ndarray, offset: np.ndarray,
@@ -106,7 +115,7 @@ def _placed(keys: pa.Table, rows: np.ndarray, sequence: np.ndarray, offset: np.n
     return pa.RecordBatch.from_arrays(out, [*keys.column_names, *PIECE_COLUMNS, "fill"])
 
 
-def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
+def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int, with_ids: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_bin = TaskContext.get().partitionId() << 33
 
@@ -120,7 +129,8 @@ def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
                            np.array(offsets, "int64"), np.array(fills, "int64")[bins])
 
         keys, rows = [], []
-        for own, pieces in _encoded(batches, tokenizer, end_id, capacity, LOCAL_ITEMS * capacity):
+        for own, pieces in _encoded(batches, tokenizer, end_id, capacity, LOCAL_ITEMS * capacity,
+                                    with_ids):
             keys.append(own)
             rows += pieces
             if len(rows) >= LOCAL_ITEMS:
@@ -131,7 +141,7 @@ def _pack_task(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
     return pack
 
 
-def _pack_in_order(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
+def _pack_in_order(tokenizer: tuple[str, bytes], end_id: int, capacity: int, with_ids: bool):
     """Best fit within stretches; what stays underfull is packed once more with the next one."""
     enough = int(capacity * NEARLY_FULL)
 
@@ -179,7 +189,7 @@ def _pack_in_order(tokenizer: tuple[str, bytes], end_id: int, capacity: int):
             keys = []
 
         most = STRETCH * capacity
-        for part in _encoded(batches, tokenizer, end_id, capacity, most):
+        for part in _encoded(batches, tokenizer, end_id, capacity, most, with_ids):
             keys.append(part)
             held += sum(r[2] for r in part[1])
             if held >= most:
@@ -206,7 +216,8 @@ def _merge_group(capacity: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                   text: str = "text", rounds: int = 8, order: Sequence[str] = ()) -> DataFrame:
+                   text: str = "text", rounds: int = 8, order: Sequence[str] = (),
+                   with_ids: bool = False) -> DataFrame:
     """One row per piece of each document: the other columns of ``docs`` and its place.
 
     ``piece`` counts a document's pieces from 0, ``start`` and ``length`` are its span of
@@ -215,19 +226,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     encodes, and the piece lies at ``offset`` of sequence ``sequence_id``.  A null text
     counts as empty and takes one token.  Columns of these names in ``docs`` are replaced.
 
+    ``with_ids`` adds the numbers themselves as binary column ``ids``: the pieces of a
+    sequence, one after another by ``offset``, are what a model trains on.
+
     With ``order``, columns by which the documents are sorted, sequences read by
     ``sequence_id`` follow that order to within two stretches of ``STRETCH`` sequences.
     """
-    given = [c for c in docs.columns if c not in (text, *PIECE_COLUMNS, "fill")]
+    given = [c for c in docs.columns if c not in (text, *PIECE_COLUMNS, "ids", "fill")]
+    ids = ["ids"] if with_ids else []
     tokenizer = read_tokenizer(docs.sparkSession, tokenizer_path)
     schema = T.StructType([
-        *(docs.schema[c] for c in given), T.StructField("piece", T.IntegerType()),
+        *(docs.schema[c] for c in given), *(T.StructField(c, T.BinaryType()) for c in ids),
+        T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in [*PIECE_COLUMNS[1:], "fill"])])
     if order:
         return (docs.select(*given, text).repartitionByRange(*order).sortWithinPartitions(*order)
-                .mapInArrow(_pack_in_order(tokenizer, end_id, capacity), schema).drop("fill"))
+                .mapInArrow(_pack_in_order(tokenizer, end_id, capacity, with_ids), schema).drop("fill"))
     pieces = keep(docs.select(*given, text).mapInArrow(
-        _pack_task(tokenizer, end_id, capacity), schema))
+        _pack_task(tokenizer, end_id, capacity, with_ids), schema))
 
     # Underfull sequences as items: where each went (bin) and by how much it moved.
     enough = int(capacity * NEARLY_FULL)
@@ -245,7 +261,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         moved = moved.unionByName(part)
     places = moved.select("origin", "bin", "shift")
     return (pieces.join(places, F.col("sequence_id") == F.col("origin"), "left")
-            .select(*given, "piece", "start", "length", "ids_crc32",
+            .select(*given, *ids, "piece", "start", "length", "ids_crc32",
                     F.coalesce("bin", "sequence_id").alias("sequence_id"),
                     (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")))
 

@@ -103,3 +103,13 @@ def test_packed_sequences_follow_the_mix(spark):
     mixed_order = pieces.assign(place=pieces["doc_id"].map(order)).sort_values("place")
     moved = (mixed_order["length"].cumsum() - pieces["length"].cumsum()).abs().max()
     assert moved <= 2.1 * STRETCH * 1024
+
+
+@pytest.mark.parametrize("order", [(), ("doc_id",)])
+def test_sequences_hold_the_ids_of_their_documents(table, odd_rows, reference, order):
+    pieces = pack_documents(table(odd_rows), PATH, order=order, with_ids=True).collect()
+    assert all(len(p.ids) == 4 * p.length and crc32(p.ids) == p.ids_crc32 for p in pieces)
+    for key, text in ((1, odd_rows[0][1]), (2, None), (6, odd_rows[8][1])):
+        own = sorted((p for p in pieces if p.doc_id == key), key=lambda p: p.start)
+        found = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
+        assert found == [*reference(text), 2]
