@@ -78,7 +78,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: tuple[str, bytes], en
              with_ids: bool) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
     """Pieces of the documents and, for each piece, the document's other columns.
 
-    ``with_ids`` adds the piece's ids to these columns.  A part ends with its batch or once it holds ``most`` tokens.
+    ``with_ids`` adds the piece's ids to these columns.  A part ends with its batch or once it
+    holds ``most`` tokens.
     """
     encode = encoder(*tokenizer)
     end = np.array([end_id], "<u4").tobytes()
@@ -240,8 +241,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in [*PIECE_COLUMNS[1:], "fill"])])
     if order:
+        pack = _pack_in_order(tokenizer, end_id, capacity, with_ids)
         return (docs.select(*given, text).repartitionByRange(*order).sortWithinPartitions(*order)
-                .mapInArrow(_pack_in_order(tokenizer, end_id, capacity, with_ids), schema).drop("fill"))
+                .mapInArrow(pack, schema).drop("fill"))
     pieces = keep(docs.select(*given, text).mapInArrow(
         _pack_task(tokenizer, end_id, capacity, with_ids), schema))
 
