@@ -122,7 +122,10 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from every row that has both a text and a language."""
+    """Learn from every row that has both a text and a language.
+
+    A language of which no text has a letter isn't learned.
+    """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"),
                            F.col(text).alias("text")).dropna()
     table = (rows.mapInArrow(_gram_counts, "lang string, gram int, n long")
@@ -150,7 +153,8 @@ def _weighted(model: LanguageModel, rows: DataFrame) -> LanguageModel:
         place = {name: i for i, name in enumerate(model.names)}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = place[lang]
+                if (own := place.get(lang)) is None:  # none of its texts has a letter
+                    continue
                 hits[own] += model.margins(text.as_py()) * model.code[own] > 0
                 seen[own] += 1
         yield pa.RecordBatch.from_arrays(

@@ -108,7 +108,9 @@ def top_k(vectors: DataFrame, asks: Column, k: int = 20, key: str = "vec_id",
     dealt = F.xxhash64("row")
     queries = (rows.filter("asks").withColumn("block", F.pmod(dealt, F.lit(blocks)).cast("int"))
                .withColumn("slice", every(slices)))
-    candidates = (rows.withColumn("slice", F.pmod(dealt, F.lit(slices)).cast("int"))
+    # Columns of their own, so that dropping one that only queries need leaves these alone.
+    candidates = (rows.select(*(F.col(c).alias(c) for c in rows.columns))
+                  .withColumn("slice", F.pmod(dealt, F.lit(slices)).cast("int"))
                   .withColumn("block", every(blocks)))
     found = (queries.groupBy("block", "slice").cogroup(candidates.groupBy("block", "slice"))
              .applyInPandas(_best(k), "query_row long, query_id long, vec_id long, score long"))

@@ -14,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ SLICE_CHARS = 1 << 20
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                 r"""|\s+(?!\S)|\s+""")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+LONG_GAP = 200_000          # white space in a row that tiktoken's splitter may not survive
+_LONG_GAP = re.compile(rf"\s{{{LONG_GAP}}}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,18 +88,27 @@ class ByteEncoder:
     """Byte-level BPE; ids as little-endian unsigned 32-bit bytes.
 
     Runs on tiktoken, several times faster than the tokenizers library on the
-    same vocabulary and with the same ids.
+    same vocabulary and with the same ids.  Slices with very long runs of white
+    space go to the library itself.
     """
 
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], content: bytes):
         from tiktoken import Encoding
 
         self.model = Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                               special_tokens=special)
+        self.content = content
+
+    @cached_property
+    def library(self) -> PlainEncoder:
+        return PlainEncoder("bpe", self.content)
 
     def _parts(self, text: str) -> Iterator[np.ndarray]:
-        return (self.model.encode_to_numpy(part, allowed_special="all")
-                for part in slices(text) if part)
+        for part in slices(text):
+            if len(part) >= LONG_GAP and _LONG_GAP.search(part):
+                yield np.frombuffer(self.library.ids(part), "<u4")
+            elif part:
+                yield self.model.encode_to_numpy(part, allowed_special="all")
 
     def ids(self, text: str) -> bytes:
         return b"".join(ids.astype("<u4", copy=False).tobytes() for ids in self._parts(text))
@@ -140,7 +151,8 @@ def encoder(kind: str, content: bytes) -> ByteEncoder | PlainEncoder:
                 and not any(" " in t["content"] or t["lstrip"] or t["rstrip"]
                             or t["single_word"] for t in spec["added_tokens"])):
             if ranks := _merge_ranks(spec):
-                return ByteEncoder(ranks, {t["content"]: t["id"] for t in spec["added_tokens"]})
+                return ByteEncoder(ranks, {t["content"]: t["id"] for t in spec["added_tokens"]},
+                                   content)
     return PlainEncoder(kind, content)
 
 

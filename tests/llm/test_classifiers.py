@@ -31,6 +31,8 @@ def test_languages_on_held_out_texts(table, odd_rows):
     for row in odd:
         blank = not any(c.isalpha() for c in row.text or "")
         assert (row.f.lang == "und") == blank and 0 <= row.f.score <= 1
+    letterless = train(table([*rows[:300], (900, "", "xx", None), (901, "12 34", "xx", None)]))
+    assert letterless.names == model.names
     nothing = train(table([]))
     assert {r.f.lang for r in table(odd_rows).select(
         language("text", nothing).alias("f")).collect()} == {"und"}

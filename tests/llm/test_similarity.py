@@ -146,3 +146,14 @@ def test_search_matches_brute_force(spark):
         scores = sorted((-int(wide[query] @ v), i) for i, v in wide.items() if i != query)
         expected += [(query, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_top_k_whatever_is_read_of_it(spark):
+    data = [(i, [i % 7, i % 5]) for i in range(60)] + [(7, [1, 1])]
+    vectors = spark.createDataFrame(data, "vec_id long, weights array<long>")
+    found = top_k(vectors, F.col("vec_id") % 20 == 0, k=4)
+    rows = found.collect()
+    assert found.count() == len(rows) == 12
+    assert sorted(r.score for r in found.select("score").collect()) == sorted(r.score for r in rows)
+    assert found.join(vectors, "vec_id").count() == 12 + sum(r.vec_id == 7 for r in rows)
+    assert top_k(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0

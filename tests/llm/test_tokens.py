@@ -32,6 +32,15 @@ def test_same_ids_whatever_the_spacing(reference):
         assert b"".join(map(own.ids, slices(text, 3))) == ids
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_very_long_white_space(table, reference, gap):
+    rows = [(1, f"one two{gap * 3_000_000}three four", "en", "a"), (2, gap * 1_500_000, "en", "a")]
+    counts = {r.doc_id: r.n_tokens for r in count_tokens(table(rows), PATH).collect()}
+    assert counts == {key: len(reference(text)) for key, text, *_ in rows}
+    packed = pack_documents(table(rows), PATH).groupBy("doc_id").sum("length").collect()
+    assert {key: n - 1 for key, n in packed} == counts
+
+
 def test_counts(table, odd_rows, reference):
     rows = count_tokens(table(odd_rows), PATH).collect()
     assert len(rows) == len(odd_rows)
