@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes: "yyyy-MM-dd HH:mm:ss", or "yyyy-MM-dd" meaning midnight.
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+# The end is ``\z``, as ``$`` also matches before a final newline.
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

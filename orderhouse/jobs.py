@@ -14,10 +14,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.plans import approx, audit, buyers, profile, quality, refresh, risk
+from orderhouse.plans import approx, audit, buyers, profile, quality, refresh, risk, star
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
+from orderhouse.session import saved
 from orderhouse.sources.raw import RAW_TABLES, read_stored, stored_columns
 from orderhouse.sources.store import TableStore
 
@@ -201,9 +202,16 @@ def check_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key and length checks of the warehouse rows as they would be loaded."""
+    """Key and length checks of the warehouse rows as they would be loaded.
+
+    All five tables are saved before they are checked, as every check reads
+    its table again.
+    """
     model = RetailModel(spark, source_dir)
-    return audit.constraint_checks({**model.dims, "fact_sales": model.fact})
+    dims = {name: saved(df) for name, df in model.dims.items()}
+    clean = model.clean
+    lines = star.fact_lines(clean["order_items"], clean["shop_orders"], clean["customers"], dims)
+    return audit.constraint_checks({**dims, "fact_sales": saved(star.fact_sales(lines))})
 
 
 # --------------------------------------------------------------------- profiles

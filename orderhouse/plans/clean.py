@@ -54,14 +54,18 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(products: DataFrame) -> DataFrame:
+def clean_products(products: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Fill the category, replace impossible weights by the mean weight, band the weight.
 
     The replacement is the mean of all weights above 0 in the table, repeats
-    included; a missing weight stays missing and is banded Heavy.
+    included; a missing weight stays missing and is banded Heavy.  Products
+    cleaned ``earlier`` count towards the mean when a table arrives in batches.
     """
     weight = F.col("product_weight_g")
-    mean_weight = products.where(weight > 0).agg(F.avg(weight)).scalar()
+    weights = products.select(weight)
+    if earlier is not None:
+        weights = weights.unionByName(earlier.select(weight))
+    mean_weight = weights.where(weight > 0).agg(F.avg(weight)).scalar()
     repaired = F.when(weight <= 0, mean_weight).otherwise(weight)
     return _replace(
         products,

@@ -12,7 +12,8 @@ new orders, lines, customers and products, so this load only appends:
   customer received so far, with keys from the extended dimensions and
   ``sales_key`` continuing after the current largest.
 
-Nothing already loaded is rewritten.  Two effects therefore wait for the next
+Nothing already loaded is rewritten, and nothing is published when the new rows
+break a key or a text limit.  Two effects therefore wait for the next
 full refresh: an order that arrives after its lines leaves those earlier lines
 without order details, and a repeated order or customer row does not multiply
 lines loaded before it.  Existing members keep their first recorded
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 from orderhouse.functions import month_name, region_of_state
 from orderhouse.operators import dense_key, keep_first, null_safe_join
 from orderhouse.operators.keys import position_bucket
-from orderhouse.plans import star
-from orderhouse.plans.clean import CLEAN_TABLE_NAMES, CLEANERS
+from orderhouse.plans import audit, star
+from orderhouse.plans.clean import CLEAN_TABLE_NAMES, CLEANERS, clean_products
 from orderhouse.plans.refresh import WAREHOUSE_TABLES, read_clean
 from orderhouse.sources.raw import ORDER_COLUMN, RAW_TABLES
 from orderhouse.sources.store import APPEND, TableStore
@@ -97,6 +98,8 @@ def incremental_load(raw_batch: dict[str, DataFrame], store: TableStore) -> Data
     """
     spark = next(iter(raw_batch.values())).sparkSession
     clean_batch = {t: CLEANERS[t](raw_batch[t]) for t in RAW_TABLES}
+    clean_batch["products"] = clean_products(raw_batch["products"],
+                                             store.read(CLEAN_TABLE_NAMES["products"]))
     before_counts = {name: store.read(name).count() for name in WAREHOUSE_TABLES}
     clean_counts = {CLEAN_TABLE_NAMES[t]: store.read(CLEAN_TABLE_NAMES[t]).count()
                     for t in RAW_TABLES}
@@ -113,12 +116,21 @@ def incremental_load(raw_batch: dict[str, DataFrame], store: TableStore) -> Data
     every = {t: history[t].unionByName(store.read_location(clean_written[CLEAN_TABLE_NAMES[t]][0]))
              for t in RAW_TABLES}
 
-    lines = star.fact_lines(clean_batch["order_items"], every["shop_orders"],
-                            every["customers"], extended)
+    # Only what the batch's lines refer to goes into the joins, however long the history is.
+    items = clean_batch["order_items"]
+    orders = null_safe_join(every["shop_orders"], items.select("order_id").distinct(),
+                            ["order_id"], "left_semi")
+    # A line without an order has no customer either and meets the customers without an id.
+    buyers = orders.select("customer_id").unionByName(
+        spark.createDataFrame([(None,)], "customer_id string")).distinct()
+    customers = null_safe_join(every["customers"], buyers, ["customer_id"], "left_semi")
+    lines = star.fact_lines(items, orders, customers, extended)
     fact = _shift(star.fact_sales(lines), "sales_key",
                   _after(store.read("fact_sales"), "sales_key"))
     written["fact_sales"] = store.write_unrecorded("fact_sales", fact)
 
+    audit.require_constraints(audit.constraint_checks(
+        {**extended, "fact_sales": store.read_location(written["fact_sales"][0])}))
     store.record({**written, **clean_written}, mode=APPEND)
     rows = []
     for name in WAREHOUSE_TABLES:

@@ -10,6 +10,7 @@ read as null.  Failures are reported, never enforced.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,21 +175,18 @@ def duplicate_key_details(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def report_text(report_rows: list, run_at: _dt.datetime) -> str:
-    """The human-readable report: title, run time, issue total and failed rules.
+    """The human-readable report: what was checked and when, then the broken rules by table.
 
-    Passing rules are left out; with no failure the report says so.
+    The rule that most rows break comes first.  Rules that hold are only counted.
     """
-    stamp = run_at.strftime("%Y-%m-%d_%H-%M-%S")
-    failed = [r for r in report_rows if not r["passed"]]
-    rule_line = "=" * 50
-    lines = [rule_line, "  DATA QUALITY REPORT", f"  Run at: {stamp}", rule_line, ""]
-    if not failed:
-        lines.append("All checks passed — no issues found!")
-    else:
-        lines += [f"Total issues found: {len(failed)}", "", "Issues:"]
-        lines += [f"  [{r['table_name']}] {r['rule']} on {r['columns']}: {r['violations']} rows"
-                  for r in failed]
-    lines += ["", rule_line, "  END OF REPORT", rule_line]
+    broken = sorted((r for r in report_rows if not r["passed"]),
+                    key=lambda r: (r["table_name"], -r["violations"], r["rule"]))
+    lines = [f"Order extracts checked on {run_at:%d %B %Y at %H:%M:%S}",
+             f"{len(broken)} of {len(report_rows)} rules are broken." if broken
+             else f"All {len(report_rows)} rules hold."]
+    for table, rows in groupby(broken, key=lambda r: r["table_name"]):
+        lines += ["", table]
+        lines += [f"{r['violations']:>12,} rows  {r['rule']} ({r['columns']})" for r in rows]
     return "\n".join(lines) + "\n"
 
 

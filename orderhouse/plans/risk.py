@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators import keep_first, null_safe_join
+from orderhouse.session import saved
 from orderhouse.sources.raw import ORDER_COLUMN
 
 CLOSED_STATUSES = ["Delivered", "Canceled", "Unavailable"]
@@ -116,6 +117,7 @@ def held_out_auc(training: DataFrame, seed: int = 7, test_share: float = 0.2) ->
 def late_delivery_risk(clean_orders: DataFrame, clean_items: DataFrame,
                        clean_customers: DataFrame) -> DataFrame:
     """Open orders scored by the risk of arriving after the promised date."""
-    features = order_features(clean_orders, clean_items, clean_customers).cache()
+    # Saved, as each pass of the training reads them again.
+    features = saved(order_features(clean_orders, clean_items, clean_customers))
     model = fit(training_rows(features))
     return score(model, open_rows(features))

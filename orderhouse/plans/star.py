@@ -33,6 +33,7 @@ from orderhouse.plans.clean import (
     CLEAN_ORDERS_SQL,
     REGION_SQL,
 )
+from orderhouse.session import saved
 from orderhouse.sources.raw import ORDER_COLUMN
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_city", "customer_state",
@@ -174,11 +175,15 @@ def fact_lines(clean_order_items: DataFrame, clean_orders: DataFrame,
 
 
 def fact_sales(lines: DataFrame) -> DataFrame:
-    """Number the fact lines 1..N into ``sales_key``."""
+    """Number the fact lines 1..N into ``sales_key``.
+
+    Numbering reads the lines twice, to count the buckets and to number inside
+    them, so they are saved first and their joins run once.
+    """
     # Lines are bucketed by their order line's stored position; a bucket holds
     # 2**16 order lines times the fan-out of their repeated orders and customers.
     bucket = position_bucket("_lord._iord", bits=16)
-    return dense_key(lines, ["_lord"], "sales_key", bucket=bucket).select(*FACT_COLUMNS)
+    return dense_key(saved(lines), ["_lord"], "sales_key", bucket=bucket).select(*FACT_COLUMNS)
 
 
 def natural_key(*cols: str) -> F.Column:

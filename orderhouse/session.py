@@ -12,7 +12,7 @@ behaviour explicit:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, and read from there.
+
+    For results that several later steps read: each of them would otherwise run
+    the whole plan again, and a lost executor costs a read only.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -39,9 +39,10 @@ APPEND = "append"
 
 
 # Root folder -> table -> entries this process published, shared by every store
-# on that root.  Another process's later publication is seen through the
-# manifest once this process has not published the table itself.
+# on that root, and the names of their records.  As long as the manifest holds no
+# other record, reading a table back needs no look into it.
 _PUBLISHED: dict[str, dict[str, list[dict]]] = {}
+_OWN_RECORDS: dict[str, set[str]] = {}
 
 
 def new_run_id() -> str:
@@ -58,9 +59,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
         self._writes: dict[str, int] = {}
-        # Entries published by this process under the same root, so reading
-        # them back needs no manifest lookup.
         self._published = _PUBLISHED.setdefault(self.root, {})
+        self._own_records = _OWN_RECORDS.setdefault(self.root, set())
 
     @classmethod
     def in_warehouse_dir(cls, spark: SparkSession, name: str = "orderhouse",
@@ -134,8 +134,10 @@ class TableStore:
         # Every record is its own folder: writers in other threads or
         # processes never share an output path, and a record is visible only
         # once its files are committed.
+        name = f"entry={new_run_id()}"
+        self._own_records.add(name)
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "errorifexists").parquet(f"{self.manifest_path}/entry={new_run_id()}")
+            "errorifexists").parquet(f"{self.manifest_path}/{name}")
         for t, path, rows, _, when, how in [(e[0], e[2], e[3], e[1], e[4], e[5]) for e in entries]:
             entry = {"table_name": t, "run_id": self.run_id, "location": path, "rows": rows,
                      "recorded_at": when, "mode": how}
@@ -149,6 +151,14 @@ class TableStore:
     def _record(self, table: str, path: str, rows: int) -> None:
         self.record({table: (path, rows)})
 
+    def _all_own(self) -> bool:
+        """Whether this process wrote every record; lists the manifest without reading it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.manifest_path)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return not files.exists(path) or all(
+            entry.getPath().getName() in self._own_records for entry in files.listStatus(path)
+            if entry.isDirectory())
+
     def manifest(self) -> DataFrame | None:
         """Every recorded entry under this root, or None before the first."""
         try:
@@ -164,7 +174,7 @@ class TableStore:
 
     def current_entries(self, table: str) -> list[dict]:
         """The entries that make up ``table`` now: its last full write and later appends."""
-        if table in self._published:
+        if table in self._published and self._all_own():
             return list(self._published[table])
         manifest = self.manifest()
         if manifest is None:

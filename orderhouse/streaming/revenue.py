@@ -11,6 +11,10 @@ Those months are recomputed from everything received so far (a late row
 revises its month however late it arrives) and replace the same months of the
 previous report version; the result is always ``monthly_revenue`` over the
 rows received.  Each refresh writes a new version of the report table.
+
+A run may stop after a batch is published and before its months are refreshed.
+Spark then hands the batch over again, and although its rows are known by then,
+its months are refreshed; doing so twice changes nothing.
 """
 
 from __future__ import annotations
@@ -63,16 +67,16 @@ class StreamingMonthlyRevenue:
             self._orders_batch(batch, batch_id)
 
     def _items_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.items.append(batch, batch_id):
-            ids = normalize_missing(batch.select("order_id")).distinct()
-            orders = normalize_missing(self.orders.read().select("order_id", "order_purchase_timestamp"))
-            touched = orders.join(ids, orders["order_id"].eqNullSafe(ids["order_id"]), "left_semi")
-            self.refresh(touched.select(_month_of(F.col("order_purchase_timestamp")).alias("m")))
+        self.items.append(batch, batch_id)
+        ids = normalize_missing(batch.select("order_id")).distinct()
+        orders = normalize_missing(self.orders.read().select("order_id", "order_purchase_timestamp"))
+        touched = orders.join(ids, orders["order_id"].eqNullSafe(ids["order_id"]), "left_semi")
+        self.refresh(touched.select(_month_of(F.col("order_purchase_timestamp")).alias("m")))
 
     def _orders_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.orders.append(batch, batch_id):
-            rows = normalize_missing(batch.select("order_purchase_timestamp"))
-            self.refresh(rows.select(_month_of(F.col("order_purchase_timestamp")).alias("m")))
+        self.orders.append(batch, batch_id)
+        rows = normalize_missing(batch.select("order_purchase_timestamp"))
+        self.refresh(rows.select(_month_of(F.col("order_purchase_timestamp")).alias("m")))
 
     # --------------------------------------------------------------- refresh
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from bisect import bisect_left
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +29,7 @@ REGIONS = {s: r for r, states in {
     "Central-West": "GO MT MS DF"}.items() for s in states.split()}
 ACCEPTED = {"delivered", "shipped", "canceled", "unavailable", "invoiced", "processing",
             "created", "approved"}
-SHAPE = regex.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
+SHAPE = regex.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\Z")
 
 
 def _none(v):
@@ -498,3 +499,73 @@ def test_category_demand_forecast(spark, case):
     expected = [(name, start.date() + dt.timedelta(weeks=i), n / 8)
                 for name, n in recent.items() for i in range(4)]
     assert_same_rows(rows_of(jobs.category_demand_forecast(spark, source)), expected)
+
+
+def _values(rows, key):
+    return [r[key] for r in rows if r[key] is not None]
+
+
+def test_check_unmatched_keys(spark, case):
+    source, model = case
+    fact = model.fact()
+    expected = [("customer_key", sum(f["customer"] is None for f in fact)),
+                ("product_key", sum(f["product"] is None for f in fact)),
+                ("date_key", sum(f["ts"] is None for f in fact)),
+                ("location_key", sum(f["location"] is None for f in fact))]
+    assert_same_rows(rows_of(jobs.check_unmatched_keys(spark, source)), expected, ordered=True)
+
+
+def test_row_reconciliation(spark, case):
+    source, model = case
+    orders = Counter(o["order_id"] for o in model.orders)
+    joined = sum(max(1, orders[i["order_id"]]) for i in model.items)
+    expected = [
+        ("dedup_customers", len(model.customers), len(model.dim_customer())),
+        ("dedup_products", len(model.products), len(model.dim_product())),
+        ("distinct_purchase_times", len(model.orders), len(set(_values(model.orders, "ts")))),
+        ("distinct_locations", len(model.customers),
+         len({(c["customer_city"], c["customer_state"]) for c in model.customers})),
+        ("join_orders", len(model.items), joined),
+        ("join_customers", joined, len(model.fact()))]
+    assert_same_rows(rows_of(jobs.row_reconciliation(spark, source)), expected)
+
+
+def test_fact_fanout(spark, case):
+    source, model = case
+    key = lambda r: (r["order_id"], r["order_item_id"])
+    items, fact = Counter(map(key, model.items)), Counter(map(key, model.fact()))
+    expected = [(*k, n, fact[k]) for k, n in items.items() if fact[k] > n]
+    assert expected
+    assert_same_rows(rows_of(jobs.fact_fanout(spark, source)), expected)
+
+
+def test_clean_layer_stats(spark, case):
+    source, model = case
+    cents = [_cents(x) for x in _values(model.items, "total_amount")]
+    days = _values(model.orders, "days")
+    found = jobs.clean_layer_stats(spark, source).collect()
+    assert len(found) == 1
+    assert found[0]["total_item_value"] == pytest.approx(sum(cents) / 100, rel=1e-12)
+    assert found[0]["mean_item_value"] == pytest.approx(sum(cents) / 100 / len(cents), rel=1e-12)
+    assert found[0]["delivery_days_count"] == len(days)
+    assert found[0]["mean_delivery_days"] == pytest.approx(sum(days) / len(days), rel=1e-12)
+
+
+def test_category_frequencies(spark, case):
+    source, model = case
+    bands = ["Luxury" if p is None or p > 500 else "Premium" if p > 200 else
+             "Mid-Range" if p > 50 else "Budget" for p in (i["price"] for i in model.items)]
+    found = rows_of(jobs.category_frequencies(spark, source))
+    expected = [("price_category", v, n) for v, n in Counter(bands).items()]
+    for attribute, rows in (("weight_category", model.products), ("order_status", model.orders),
+                            ("customer_region", model.customers)):
+        expected += [(attribute, v, n) for v, n in Counter(_values(rows, attribute)).items()]
+    assert_same_rows(found, expected)
+
+
+def test_dimension_profile(spark, case):
+    source, model = case
+    times = _values(model.orders, "ts")
+    expected = [(min(times), max(times), tuple(sorted({t.year for t in times})),
+                 len(set(_values(model.customers, "customer_state"))))]
+    assert_same_rows(rows_of(jobs.dimension_profile(spark, source)), expected)

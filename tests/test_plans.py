@@ -73,3 +73,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert late == jobs.late_arrival_report(spark, sf001).count()
+
+
+def test_fact_joins_run_once(spark, sf0001):
+    """Only the bucket offsets are joined on when the saved lines are numbered."""
+    text = plan_text(jobs.fact_sales(spark, sf0001))
+    assert "Scan parquet" not in text
+    assert len(re.findall(r"^\(\d+\) \w*Join", text, re.M)) == 1
