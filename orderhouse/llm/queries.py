@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import (exact_dedup, language, mixing, ngram_join, packing, quality,
-                            repeats, search, tokens, url_reputation)
+from orderhouse.llm import (exact_dedup, language, minhash_join, mixing, ngram_join, packing,
+                            quality, repeats, search, tokens, url_reputation)
 from orderhouse.llm.frames import share_code
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -103,3 +103,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents joined by a Jaccard similarity of 0.85 on four-word shingles."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return ngram_join.mark_near_duplicates(docs, words=4, percent=85)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those joined by a similarity of 0.8 on four-word shingles."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return minhash_join.mark_minhash_duplicates(docs, words=4, percent=80)
