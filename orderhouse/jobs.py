@@ -13,13 +13,17 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderhouse.plans import approx, audit, buyers, profile, quality, refresh, risk, star
+from orderhouse.operators import keep_first
+from orderhouse.plans import (approx, audit, buyers, clean, daily, places, profile, quality,
+                              refresh, risk, star)
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
 from orderhouse.session import saved
-from orderhouse.sources.raw import RAW_TABLES, read_stored, stored_columns
+from orderhouse.sources.raw import (ORDER_COLUMN, RAW_TABLES, normalize_missing, read_stored,
+                                    stored_columns)
 from orderhouse.sources.store import TableStore
 
 # ----------------------------------------------------------------- clean layer
@@ -439,3 +443,58 @@ def category_demand_forecast(spark: SparkSession, source_dir: str,
     model = RetailModel(spark, source_dir)
     return buyers.category_demand_forecast(model.report_lines(), model.report_dims["dim_product"],
                                            from_week, weeks)
+
+
+# ---------------------------------------------------------------- days and places
+
+
+def active_buyers(spark: SparkSession, source_dir: str,
+                  status: str = report_plan.DEFAULT_STATUS) -> DataFrame:
+    """Buyers of the last 30 and 365 days, and new ones, for every day."""
+    model = RetailModel(spark, source_dir)
+    return daily.active_buyers(model.clean_plain["shop_orders"],
+                               buyers.account_buyers(model.raw["customers"]), status)
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders waiting for approval, handover and delivery, for every day and region."""
+    model = RetailModel(spark, source_dir)
+    latest = normalize_missing(orders_plan.merge_latest(None, model.stored["shop_orders"]),
+                               orders_plan.ORDER_COLUMNS)
+    accounts = model.clean["customers"].where(F.col("customer_id").isNotNull())
+    regions = keep_first(accounts.select("customer_id", "customer_region", ORDER_COLUMN),
+                         ["customer_id"]).drop(ORDER_COLUMN)
+    return daily.order_backlog(clean.clean_orders(latest), regions)
+
+
+def unusual_sales_days(spark: SparkSession, source_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Days on which a category sold far more or less than in the weeks around."""
+    model = RetailModel(spark, source_dir)
+    return daily.unusual_sales_days(model.report_lines(), model.report_dims["dim_product"],
+                                    threshold)
+
+
+def city_spelling_corrections(spark: SparkSession, source_dir: str, max_edits: int = 1,
+                              ratio: float = 10.0) -> DataFrame:
+    """Rare city names that are probably slips for a common one in the same state."""
+    return places.city_spelling_corrections(
+        RetailModel(spark, source_dir).clean_plain["customers"], max_edits, ratio)
+
+
+def anonymous_sales_export(spark: SparkSession, source_dir: str, k: int = 5,
+                           store: TableStore | None = None) -> DataFrame:
+    """Sales for outside analysts, written as a table: no ids, and places that buyers share.
+
+    Rows are sorted by what they show, so their order tells nothing either.  The numbers
+    of rows exported and withheld are printed and kept as ``anonymous_sales_counts``.
+    """
+    store = store or TableStore.in_warehouse_dir(spark)
+    model = RetailModel(spark, source_dir)
+    export, counts = places.anonymous_sales(model.report_lines(), model.report_dims,
+                                            buyers.account_buyers(model.raw["customers"]), k)
+    store.write("anonymous_sales_export", export.repartition("purchase_month", "customer_region"),
+                sort_within=places.EXPORT_COLUMNS)
+    store.write("anonymous_sales_counts", counts)
+    total = store.read("anonymous_sales_counts").first()
+    print(f"{total.rows_exported} sales exported, {total.rows_withheld} withheld")
+    return store.read("anonymous_sales_export")
