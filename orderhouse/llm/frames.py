@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.session import checkpoint_dir
 
@@ -33,3 +34,13 @@ def keep(df: DataFrame, eager: bool = True) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def set_aside(columns: list[str]) -> tuple[list[Column], list[Column]]:
+    """Columns that an operator only carries: under neutral names, and back under their own.
+
+    So a caller's column may have the name of one that the operator uses itself.
+    """
+    names = [f"in_{i}" for i in range(len(columns))]
+    return ([F.col(c).alias(n) for c, n in zip(columns, names)],
+            [F.col(n).alias(c) for c, n in zip(columns, names)])

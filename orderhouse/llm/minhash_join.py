@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from orderhouse.llm.bloom import BLOCK_BITS, block_count, bloom_filter, split
 from orderhouse.llm.components import connected_components
-from orderhouse.llm.frames import keep
+from orderhouse.llm.frames import keep, set_aside
 from orderhouse.llm.ngram_join import set_number
 from orderhouse.llm.shingles import mixed, shingle_set
 
@@ -315,15 +315,13 @@ def mark_minhash_duplicates(docs: DataFrame, text: str = "text", order: str = "d
     of which no value is known.  Columns of the three names are replaced.
     """
     own = ("n_shingles", "component_id", "kept")
-    given = [c for c in docs.columns if c != text and c not in own]
-    names = [f"in_{i}" for i in range(len(given))]
-    rows = docs.select(*(F.col(c).alias(n) for c, n in zip(given, names)),
-                       F.col(order).alias("id"), F.col(text).alias("body"))
+    given, back = set_aside([c for c in docs.columns if c != text and c not in own])
+    rows = docs.select(*given, F.col(order).alias("id"), F.col(text).alias("body"))
     groups = keep(near_duplicate_roots(rows.select("body"), "body", words, percent))
     rows = keep(rows.withColumn("text_hash", F.xxhash64("body")).drop("body")
                 .join(groups, "text_hash"))
     least = keep(rows.filter("root is not null").groupBy("root").agg(F.min("id").alias("least")))
     found = rows.join(least, "root", "left").withColumn("component_id", F.coalesce("least", "id"))
     return found.select(
-        *(F.col(n).alias(c) for c, n in zip(given, names)), "n_shingles", "component_id",
+        *back, "n_shingles", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderhouse.llm.frames import keep
+from orderhouse.llm.frames import keep, set_aside
 
 PERIOD = 4096
 BLOCK_BYTES = 1 << 18
@@ -159,7 +159,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     the bytes before a grain tell its block.
     """
     body = F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 1
-    given = [c for c in docs.columns if c not in PLACE]
+    given, back = set_aside([c for c in docs.columns if c not in PLACE])
     # Kept, as the random order has to be the same each time it is read.
     rows = keep(docs.select(*given, _part(F.col(source)).alias("doc_part"), body.alias("doc_bytes"),
                             F.xxhash64(F.monotonically_increasing_id()).alias("mix_order")))
@@ -191,7 +191,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                        & (F.col("mix_block") >= F.col("first_block"))
                        & (F.col("mix_block") < F.col("end_block")))
                  .select("mix_part", "grain", slot.cast("long").alias("mix_slot")))
-    return rows.join(slots, ["mix_part", "grain"]).select(*given, *PLACE)
+    return rows.join(slots, ["mix_part", "grain"]).select(*back, *PLACE)
 
 
 def in_mix_order(mixed: DataFrame, keep_place: bool = False) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm.bloom import block_count, bloom_filter, split
 from orderhouse.llm.components import connected_components
-from orderhouse.llm.frames import keep
+from orderhouse.llm.frames import keep, set_aside
 from orderhouse.llm.shingles import mixed, shingle_set
 
 FREQUENT = 64               # sets that hold a frequent shingle, at least
@@ -315,14 +315,15 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_
     ``component_id`` is the smallest ``order`` value among the row and all rows that links
     reach from it; a row without words keeps its own.  Columns of these names are replaced.
     """
-    given = [c for c in docs.columns if c not in (text, "n_shingles", "component_id")]
+    given, back = set_aside([c for c in docs.columns
+                             if c not in (text, "n_shingles", "component_id")])
     groups = keep(near_duplicate_groups(docs, text, words, percent))
     rows = docs.select(*given, F.col(order).alias("_id"), F.xxhash64(text).alias("text_hash"))
     rows = keep(rows.join(groups, "text_hash"))
     least = keep(rows.filter("root is not null").groupBy("root")
                  .agg(F.min("_id").alias("component_id")))
     return rows.join(least, "root", "left").select(
-        *given, "n_shingles", F.coalesce("component_id", "_id").alias("component_id"))
+        *back, "n_shingles", F.coalesce("component_id", "_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_id",

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderhouse.llm.frames import keep
+from orderhouse.llm.frames import keep, set_aside
 from orderhouse.llm.tokens import encoder, read_tokenizer
 
 NEARLY_FULL = 0.98
@@ -230,21 +230,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     ``with_ids`` adds the numbers themselves as binary column ``ids``: the pieces of a
     sequence, one after another by ``offset``, are what a model trains on.
 
+    Underfull sequences are merged in up to ``rounds`` rounds; there are fewer if one merges
+    less than 2 % of them, or has all in one group.
+
     With ``order``, columns by which the documents are sorted, sequences read by
     ``sequence_id`` follow that order to within two stretches of ``STRETCH`` sequences.
     """
-    given = [c for c in docs.columns if c not in (text, *PIECE_COLUMNS, "ids", "fill")]
+    own = [c for c in docs.columns if c not in (text, *PIECE_COLUMNS, "ids", "fill")]
+    given, back = set_aside(own)
+    order = [f"in_{own.index(c)}" for c in order]
+    docs = docs.select(*given, F.col(text).alias("text"))
     ids = ["ids"] if with_ids else []
     tokenizer = read_tokenizer(docs.sparkSession, tokenizer_path)
     schema = T.StructType([
-        *(docs.schema[c] for c in given), *(T.StructField(c, T.BinaryType()) for c in ids),
+        *docs.schema.fields[:-1], *(T.StructField(c, T.BinaryType()) for c in ids),
         T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in [*PIECE_COLUMNS[1:], "fill"])])
     if order:
         pack = _pack_in_order(tokenizer, end_id, capacity, with_ids)
-        return (docs.select(*given, text).repartitionByRange(*order).sortWithinPartitions(*order)
-                .mapInArrow(pack, schema).drop("fill"))
-    pieces = keep(docs.select(*given, text).mapInArrow(
+        return (docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                .mapInArrow(pack, schema).select(*back, *ids, *PIECE_COLUMNS))
+    pieces = keep(docs.mapInArrow(
         _pack_task(tokenizer, end_id, capacity, with_ids), schema))
 
     # Underfull sequences as items: where each went (bin) and by how much it moved.
@@ -263,7 +269,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         moved = moved.unionByName(part)
     places = moved.select("origin", "bin", "shift")
     return (pieces.join(places, F.col("sequence_id") == F.col("origin"), "left")
-            .select(*given, *ids, "piece", "start", "length", "ids_crc32",
+            .select(*back, *ids, "piece", "start", "length", "ids_crc32",
                     F.coalesce("bin", "sequence_id").alias("sequence_id"),
                     (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")))
 

@@ -5,8 +5,8 @@ letter shapes and repetitions, gated attention weighs the passages, and a logist
 scores the weighted passage representation.  All weights are learned together from
 document labels, so the attention finds the passages that decide a label.
 
-The model is fitted on a bounded sample of labelled documents (``sample`` documents, up
-to ``SAMPLE_PASSAGES`` evenly spaced passages of each).  Scoring reads whole texts.
+The model is fitted on whole texts of a bounded number of labelled documents (``sample``).
+Scoring reads whole texts, too.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from orderhouse.llm.tokens import slices
 
 PASSAGE_WORDS = 48
-SAMPLE_PASSAGES = 32
 _KINDS = 16
 FEATURES = _KINDS * _KINDS + 4
 
@@ -150,9 +149,7 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = []
         for text in batch.column(1):
             found = [*passages(text.as_py() or "")] or [np.zeros((1, FEATURES), np.float32)]
-            bag = np.concatenate(found)
-            spaced = np.linspace(0, len(bag) - 1, min(len(bag), SAMPLE_PASSAGES)).astype(int)
-            rows.append(bag[spaced].astype(np.float16).tobytes())
+            rows.append(np.concatenate(found).astype(np.float16).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())],
                                          ["label", "features"])
 

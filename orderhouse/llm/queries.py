@@ -48,14 +48,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by host rules, then by its host's reputation.
 
-    A page's labelled outcome is the quality label that carries its number.
+    A page's outcome is whether its html holds readable text.
     """
-    pages = _table(spark, folder, "pages").select("page_id", "url")
-    labels = (_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("page_id"))
-              .agg((F.min("quality") == 1).alias("good")))
-    outcomes = (pages.join(labels, "page_id", "left")
-                .select(url_reputation.url_host(F.col("url")).alias("host"), "good"))
-    return url_reputation.judge_urls(pages, HOST_RULES, outcomes).drop("url")
+    pages = _table(spark, folder, "pages")
+    outcomes = pages.select(url_reputation.url_host(F.col("url")).alias("host"),
+                            url_reputation.readable(F.col("html")).alias("good"))
+    return url_reputation.judge_urls(pages.select("page_id", "url"), HOST_RULES,
+                                     outcomes).drop("url")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,19 @@
-"""Removal of long passages that occur more than once, by a difference-cover sample.
+"""Removal of long passages that occur more than once, found by their hashed windows.
 
-Every byte position is a suffix, and two suffixes matter if their first ``length`` bytes are
-equal.  The steps are those of difference-cover suffix sorting, cut off at that depth:
+Only equality at one length is asked for, so the texts' suffixes are not put in order.  A
+window of ``length`` bytes starts at every byte, and windows with equal 64-bit hashes are
+repeats.  A sample tells in advance which windows can be repeated at all:
 
 * Sample: the residues of a difference cover modulo 57 pick one position in seven, such that
   any two equal strings have a sampled position at the same distance from their starts.
-* Name: each sampled tuple gets a name, and sorting the names shows which occur again.
-  Longer tuples are named from the names of their halves, recursively.
-* Merge: of the remaining suffixes only those just before a repeated sample can be repeated.
-  Their names to full depth are sorted too, and equal neighbours are repeated passages.
-
-Names are 64-bit numbers, so sorting needs no global ranks.  They travel in packed columns,
-dealt into buckets by their high bits.  Texts with much in common are first brought into the
-same batches, and a batch sends each name only once, so a passage that very many texts share
-costs a bucket one entry per batch.  Of equal texts one takes part and all are removed.
+  Sampled positions whose next bytes occur again are noted in a filter.
+* Windows: only those that reach such a position are hashed whole and compared.
+
+Hashes travel in packed columns, dealt into buckets by their high bits.  Texts with much in
+common are first brought into the same batches, and a batch sends each hash only once, so a
+passage that very many texts share costs a bucket one entry per batch.  Of equal texts one
+takes part and all are removed.  Beyond some 14 GB of text the filter is more than half full;
+more windows that occur once are then compared, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm.bloom import block_count, bloom_filter, split
 from orderhouse.llm.exact_dedup import drop_exact_duplicates
-from orderhouse.llm.frames import keep
+from orderhouse.llm.frames import keep, set_aside
 from orderhouse.llm.shingles import mixed
 
 CYCLE = 57
@@ -291,7 +291,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = 200) ->
     if length < 2 * CYCLE:
         raise ValueError(f"length must be {2 * CYCLE} or more")
     own = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
-    given = [c for c in docs.columns if c != text and c not in own]
+    given, back = set_aside([c for c in docs.columns if c != text and c not in own])
     body = F.coalesce(F.col(text), F.lit(""))
     rows = keep(docs.select(*given, F.xxhash64(body).alias("text_hash"),
                             F.octet_length(body).cast("long").alias("n_bytes"),
@@ -330,7 +330,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = 200) ->
     whole_span = F.array(F.array(F.lit(0).cast("long"), F.col("n_bytes")))
     none = F.array().cast("array<array<long>>")
     return rows.join(known, "text_hash", "left").select(
-        *given, "n_bytes",
+        *back, "n_bytes",
         F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("less.n_removed", F.lit(0)))
         .alias("n_removed"),
         F.when(gone, 1).otherwise(F.coalesce("less.n_spans", F.lit(0))).cast("long")

@@ -40,6 +40,16 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise(F.lit(""))
 
 
+def readable(html: Column, words: int = 20, noisy_percent: int = 10) -> Column:
+    """Whether a page holds text: at least so many words, and few of them with the same sign
+    three times in a row, as in ``word***``.  Null for a page without html."""
+    hidden = r"(?s)<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>"
+    said = F.regexp_replace(html, hidden, " ")
+    found = F.regexp_count(said, F.lit(r"\S+"))
+    noisy = F.regexp_count(said, F.lit(r"(&\w+;|[^\w\s])\1\1"))
+    return (found >= words) & (noisy * 100 <= found * noisy_percent)
+
+
 def first_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """Struct of ``rule`` and ``verdict`` of the longest rule that fits, else null.
 
