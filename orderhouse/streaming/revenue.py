@@ -20,6 +20,8 @@ its months are refreshed; doing so twice changes nothing.
 from __future__ import annotations
 
 import threading
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +89,11 @@ class StreamingMonthlyRevenue:
         if not wanted:
             return
         keys = [F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in wanted]
-        orders = clean_plan.clean_orders(normalize_missing(self.orders.read()))
+        # Dates are text that begins with the month, and exports arrive roughly in order of
+        # purchase: Parquet's statistics rule out most of the history before it is read.
+        text = F.col("order_purchase_timestamp")
+        begins = reduce(or_, [text.startswith(f"{y:04d}-{m:02d}-") for y, m in wanted])
+        orders = clean_plan.clean_orders(normalize_missing(self.orders.read().where(begins)))
         in_months = F.struct(F.col("order_year").alias("year"),
                              F.col("order_month").alias("month")).isin(*keys)
         orders = orders.where(in_months)
