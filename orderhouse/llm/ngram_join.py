@@ -7,8 +7,12 @@ by one shingle for each class, and pairs of shingles of one class are the signat
 passage that very many texts share makes few candidates.
 
 Texts that share a signature, and are of like size, meet in the cluster of the signature's
-smallest set.  Clusters are cut into chunks of bounded size and every two chunks meet in one
-task.  There a small first part of each set, in the common order, shows exactly which sets can't
+smallest set, its leader.  Clusters are cut into chunks of bounded size, with the leader in each,
+and the sets of a chunk meet in one task.  In a group of near copies that joins nearly all, at a
+cost that grows with the group and not with its square.  Then only strays, which the leader isn't
+joined with, meet the other chunks of their cluster.
+
+When sets meet, a small first part of each, in the common order, shows exactly which can't
 reach the similarity with any other; only the rest are read whole and verified.  Tasks hand
 on only the links that hold their groups together, and connected components join them.
 
@@ -23,7 +27,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.llm.bloom import block_count, bloom_filter, split
@@ -183,7 +187,8 @@ def head_share(percent: int) -> int:
 
 
 def _possible(percent: int):
-    def possible(nodes: np.ndarray, sizes: np.ndarray, heads: list[np.ndarray]) -> tuple:
+    def possible(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray,
+                 heads: list[np.ndarray]) -> tuple:
         """Sets that may be similar to another one, by what their heads have in common.
 
         Up to the smaller of two heads' ends all common shingles are known; beyond it there
@@ -194,17 +199,18 @@ def _possible(percent: int):
         rest = sizes[:, None] - read
         most = _overlaps(heads) + np.minimum(rest, rest.T)
         near = 100 * most >= percent * (sizes[:, None] + sizes - most)
-        np.fill_diagonal(near, False)
-        stay = near.any(1)
+        stay = (near & (roots[:, None] != roots)).any(1)
         return nodes[stay], nodes[stay]
     return possible
 
 
 def _linked(percent: int):
-    def linked(nodes: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> tuple:
+    def linked(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray,
+               sets: list[np.ndarray]) -> tuple:
         """Links from each set to the smallest it is joined with in this group."""
         common = _overlaps(sets)
         near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        near &= roots[:, None] != roots
         root = np.arange(len(sets))
         while True:  # everyone takes the smallest root among its partners
             lower = np.where(near, root, len(sets)).min(1)
@@ -223,33 +229,59 @@ def _each_group(compare: Callable):
         rows = rows.sort_values(["leader", "x", "y", "node"], ignore_index=True)
         keys = rows[["leader", "x", "y"]].to_numpy()
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)])
-        nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
+        nodes, roots, sizes = (rows[c].to_numpy() for c in ("node", "root", "size"))
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         found = []
         for lo, hi in zip(starts, [*starts[1:], len(rows)]):
             if hi - lo > 1:
-                a, b = compare(nodes[lo:hi], sizes[lo:hi], sets[lo:hi])
+                a, b = compare(nodes[lo:hi], roots[lo:hi], sizes[lo:hi], sets[lo:hi])
                 found.append(pd.DataFrame({"leader": keys[lo, 0], "a": a, "b": b}))
         return pd.concat(found) if found else pd.DataFrame(
             {c: pd.Series(dtype="int64") for c in ("leader", "a", "b")})
     return run
 
 
-def _compared(clusters: DataFrame, docs: DataFrame, hashes: DataFrame, text: str, words: int,
+def _chunks(sets: Column) -> Column:
+    return F.ceil(F.count_if(sets) / CHUNK).cast("int")
+
+
+def _with_leader(clusters: DataFrame) -> DataFrame:
+    """Meetings (leader, node, root, x, y) of each chunk's sets with each other and the leader."""
+    sizes = clusters.groupBy("leader").agg(_chunks(F.lit(True)).alias("chunks"))
+    own = F.pmod(F.xxhash64("node"), "chunks").cast("int")
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    return (clusters.join(sizes, "leader")
+            .withColumn("x", F.explode(F.when(F.col("leader") == F.col("node"), every)
+                                       .otherwise(F.array(own))))
+            .select("leader", "node", F.col("node").alias("root"), "x", F.col("x").alias("y")))
+
+
+def _with_strays(members: DataFrame) -> DataFrame:
+    """Meetings of each cluster's strays with each other and with all its other sets.
+
+    The first chunks of a cluster hold its strays.  Each of them meets every chunk.
+    """
+    stray = F.col("stray")
+    sizes = (members.groupBy("leader").agg(_chunks(stray).alias("strays"),
+                                           _chunks(~stray).alias("others")).filter("strays > 0"))
+    own = F.when(stray, F.pmod(F.xxhash64("node"), "strays")).otherwise(
+        F.col("strays") + F.pmod(F.xxhash64("node"), "others")).cast("int")
+    last = F.when(stray, F.col("strays") + F.col("others")).otherwise(F.col("strays")) - 1
+    return (members.join(sizes, "leader").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .select("leader", "node", "root", F.least("own", "other").alias("x"),
+                    F.greatest("own", "other").alias("y")))
+
+
+def _compared(meetings: DataFrame, docs: DataFrame, hashes: DataFrame, text: str, words: int,
               share: int, compare: Callable) -> DataFrame:
-    """Bring the sets of each cluster together and compare them all.
+    """Bring the sets of each meeting (leader, x, y) together and compare those of unlike root.
 
-    ``clusters`` has rows (leader, node), ``hashes`` a text hash for each node.  Only texts
-    of clustered sets are made into sets again.
+    ``hashes`` has a text hash for each node.  Only texts of sets that meet others are made into
+    sets again.
     """
-    sizes = clusters.groupBy("leader").agg(F.count("*").alias("n"))
-    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    members = (clusters.join(sizes, "leader")
-               .withColumn("own", F.pmod(F.xxhash64("node"), chunks).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-               .select("leader", "node", F.least("own", "other").alias("x"),
-                       F.greatest("own", "other").alias("y")))
-    wanted = keep(hashes.join(clusters.select("node").distinct(), "node", "left_semi"))
+    tasks = ceil(meetings.count() / TASK_ROWS) + 1
+    wanted = keep(hashes.join(meetings.select("node").distinct(), "node", "left_semi"))
     blocks = block_count(wanted.count())
     texts = docs.select(text, F.xxhash64(text).alias("text_hash"))
     maybe, _ = split(texts, "text_hash", bloom_filter(wanted, "text_hash", blocks), blocks)
@@ -257,14 +289,22 @@ def _compared(clusters: DataFrame, docs: DataFrame, hashes: DataFrame, text: str
             .mapInArrow(_sets(words, share), "node long, size long, shingles binary")
             .groupBy("node").agg(F.first("size").alias("size"),
                                  F.first("shingles").alias("shingles")))
-    # Each set travels once per chunk of its cluster, so these copies are what tasks hold.
-    copies = sizes.agg(F.sum(F.col("n") * chunks)).first()[0] or 0
-    tasks = ceil(copies / TASK_ROWS) + 1
-    return (members.join(sets, "node")
+    return (meetings.join(sets, "node")
             .groupBy(F.pmod(F.xxhash64("leader", "x", "y"), F.lit(tasks)))
             .applyInPandas(_each_group(compare), "leader long, a long, b long"))
 
 
+def _members(clusters: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets of clusters that aren't one group yet, with their root; ``stray`` if it is not
+    the leader's."""
+    rows = (clusters.join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node")))
+    leading = rows.filter("leader = node").select("leader", F.col("root").alias("leading"))
+    rows = keep(rows.join(leading, "leader")
+                .select("leader", "node", "root", (F.col("root") != F.col("leading")).alias("stray")))
+    return rows.join(rows.filter("stray").select("leader").distinct(), "leader", "left_semi")
+
+
 def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
            percent: int) -> DataFrame:
     often = (described.filter("shingle is not null").groupBy("shingle")
@@ -283,10 +323,23 @@ def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
         clusters.select("leader", F.col("leader").alias("node")).distinct())
     hashes = (described.filter("node is not null").groupBy("node")
               .agg(F.min("text_hash").alias("text_hash")))
-    able = keep(_compared(clusters, docs, hashes, text, words, head_share(percent),
+
+    def able(meetings: DataFrame) -> DataFrame:
+        found = _compared(meetings, docs, hashes, text, words, head_share(percent),
                           _possible(percent))
-                .select("leader", F.col("a").alias("node")).distinct())
-    return _compared(able, docs, hashes, text, words, 1, _linked(percent)).select("a", "b")
+        return keep(found.select("leader", F.col("a").alias("node")).distinct())
+
+    def links(meetings: DataFrame) -> DataFrame:
+        return _compared(meetings, docs, hashes, text, words, 1, _linked(percent)).select("a", "b")
+
+    found = keep(links(_with_leader(able(_with_leader(clusters)))))
+    # All sets of a single chunk have met.
+    large = clusters.groupBy("leader").count().filter(F.col("count") > CHUNK).select("leader")
+    members = _members(clusters.join(large, "leader", "left_semi"), connected_components(found))
+    if members.isEmpty():
+        return found
+    left = members.join(able(_with_strays(members)), ["leader", "node"], "left_semi")
+    return found.unionByName(links(_with_strays(left)))
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5,

@@ -74,10 +74,31 @@ def test_tasks_stay_small_however_large_a_cluster(spark, monkeypatch):
     docs = spark.createDataFrame(list(zip(texts, nodes)), "text string, node long")
     clusters = docs.select(F.lit(min(nodes)).alias("leader"), "node")
     hashes = docs.select("node", F.xxhash64("text").alias("text_hash"))
-    held = [r.leader for r in ngram_join._compared(
-        clusters, docs, hashes, "text", 5, 1, None).collect()]
-    assert sum(held) == 6000 * 24  # every set meets all 24 chunks
-    assert max(held) < 8 * ngram_join.TASK_ROWS
+
+    def held(meetings):
+        found = ngram_join._compared(meetings, docs, hashes, "text", 5, 1, None).collect()
+        return [r.leader for r in found]
+
+    first = held(ngram_join._with_leader(clusters))
+    assert sum(first) == 6000 + 23  # only the leader is in all 24 chunks
+    nobody = spark.createDataFrame([], "node long, root long")
+    apart = held(ngram_join._with_strays(ngram_join._members(clusters, nobody)))
+    assert sum(apart) == 5999 * 25 + 24  # every set meets all 25 chunks, the leader all strays
+    assert max(first + apart) < 8 * ngram_join.TASK_ROWS
+    one_group = docs.select("node", F.lit(min(nodes)).alias("root"))
+    assert ngram_join._members(clusters, one_group).isEmpty()
+
+
+def test_groups_match_brute_force_whatever_the_chunks(table, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CHUNK", 2)
+    rng, rows = random.Random(5), near_copies(3)
+    base = [f"v{i}" for i in range(60)]
+    for _ in range(60):  # made-up copies that drift apart, so links form chains
+        base[rng.randrange(60)] = f"Y{rng.randint(0, 999)}"
+        rows.append((len(rows), " ".join(base), "en", "a"))
+    expected = smallest_reachable([shingles(r[1], 4) for r in rows], 80)
+    found = mark_near_duplicates(table(rows), words=4, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
 
 
 def test_odd_rows_in_similarity(table, odd_rows):
