@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.operators import keep_first
-from orderhouse.plans import (approx, audit, buyers, clean, daily, places, profile, quality,
-                              refresh, risk, star)
+from orderhouse.plans import (approx, audit, buyers, clean, daily, places, prices, profile,
+                              quality, refresh, risk, star)
 from orderhouse.plans import orders as orders_plan
 from orderhouse.plans import reports as report_plan
 from orderhouse.plans.model import RetailModel
@@ -456,15 +456,25 @@ def active_buyers(spark: SparkSession, source_dir: str,
                                buyers.account_buyers(model.raw["customers"]), status)
 
 
+def _latest_orders(model: RetailModel) -> DataFrame:
+    """Each order once, cleaned, as its latest export has it."""
+    latest = orders_plan.merge_latest(None, model.stored["shop_orders"])
+    return clean.clean_orders(normalize_missing(latest, orders_plan.ORDER_COLUMNS))
+
+
 def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders waiting for approval, handover and delivery, for every day and region."""
     model = RetailModel(spark, source_dir)
-    latest = normalize_missing(orders_plan.merge_latest(None, model.stored["shop_orders"]),
-                               orders_plan.ORDER_COLUMNS)
     accounts = model.clean["customers"].where(F.col("customer_id").isNotNull())
     regions = keep_first(accounts.select("customer_id", "customer_region", ORDER_COLUMN),
                          ["customer_id"]).drop(ORDER_COLUMN)
-    return daily.order_backlog(clean.clean_orders(latest), regions)
+    return daily.order_backlog(_latest_orders(model), regions)
+
+
+def price_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the price its product had before, to notice price changes."""
+    model = RetailModel(spark, source_dir)
+    return prices.price_before_order(model.clean_plain["order_items"], _latest_orders(model))
 
 
 def unusual_sales_days(spark: SparkSession, source_dir: str, threshold: float = 4.0) -> DataFrame:

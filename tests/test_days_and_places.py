@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from bisect import bisect_left
 from collections import Counter, defaultdict
+from math import isnan
 from statistics import median
 
 import pytest
@@ -94,6 +96,29 @@ def test_unusual_sales_days(spark, case, threshold):
     assert_same_rows(rows_of(jobs.unusual_sales_days(spark, source, threshold)), expected)
 
 
+def test_price_before_order(spark, case):
+    source, model = case
+    bought = {o["order_id"]: o["ts"] for o in model.orders if o["order_id"]}
+    lines, known = set(), defaultdict(dict)
+    for i in model.items:
+        ts = bought.get(i["order_id"])
+        if i["product_id"] and ts and PERIOD[0] <= ts <= PERIOD[1]:
+            price = i["price"]
+            lines.add((i["order_id"], i["order_item_id"], i["product_id"], ts,
+                       None if price is None or isnan(price) else price))
+            if price is not None and price > 0:
+                own = known[i["product_id"]]
+                own[ts] = max(price, own.get(ts, 0))
+    times = {product: sorted(own) for product, own in known.items()}
+    expected = []
+    for line in lines:
+        earlier = bisect_left(times.get(line[2], []), line[3])
+        before = known[line[2]][times[line[2]][earlier - 1]] if earlier else None
+        expected.append((*line, before))
+    assert any(row[-1] not in (None, row[-2]) for row in expected)
+    assert_same_rows(rows_of(jobs.price_before_order(spark, source)), expected)
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
