@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.plans.daily import in_period
+from orderhouse.session import saved
 
 
 def price_before_order(clean_order_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def price_before_order(clean_order_items: DataFrame, clean_orders: DataFrame) ->
              .select("order_id", "order_item_id", "product_id", "price").distinct()
              .join(clean_orders.where(in_period(ts)).select("order_id", ts.alias("purchase_time")),
                    "order_id"))
+    lines = saved(lines)  # read three times below
     # NaN counts as greater than any number.
     valid = F.when((F.col("price") > 0) & ~F.isnan("price"), F.col("price"))
     moments = (lines.groupBy("product_id", "purchase_time").agg(F.max(valid).alias("known"))
