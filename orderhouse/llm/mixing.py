@@ -6,6 +6,10 @@ before slot ceil((k+1)/w); taking the earliest deadline among released blocks fi
 every slot and keeps each source within one block of its share at any point of the
 mix.  In bytes a document and a grain of a block may come on top, as both stay whole.
 
+Small sources share a part of the schedule.  Inside it the same rule holds for grains, the
+pieces that a block is made of: the bytes before a grain over its source's weight tell when it
+is released, those up to its end when it is due, and the grain takes a place between the two.
+
 The schedule repeats after ``PERIOD`` slots once the weights are whole shares of
 it, so only one period has to be simulated and every block finds its slot by a
 lookup.  When a source runs out, the others share its slots: a new phase with its
@@ -128,19 +132,31 @@ def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None,
         "doc_part", "mix_part", "bytes", "weight", span.alias("span"))
 
 
-def _before(grains: DataFrame) -> DataFrame:
-    """Add the bytes of the part's earlier grains, first by runs of grains, then inside them."""
+def _before(grains: DataFrame, owner: str, grain: str) -> DataFrame:
+    """Add ``before``, the bytes of the owner's earlier grains: by runs of grains, then inside them."""
     def earlier(*keys: str) -> Window:
         return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(
             Window.unboundedPreceding, -1)
 
-    grains = grains.withColumn("run", F.floor(F.col("grain") / RUN_GRAINS))
-    runs = grains.groupBy("mix_part", "run").agg(F.sum("grain_bytes").alias("run_bytes"))
-    runs = runs.select("mix_part", "run", F.coalesce(
-        F.sum("run_bytes").over(earlier("mix_part", "run")), F.lit(0)).alias("run_before"))
-    inside = F.sum("grain_bytes").over(earlier("mix_part", "run", "grain"))
-    return grains.join(runs, ["mix_part", "run"]).withColumn(
-        "before", F.col("run_before") + F.coalesce(inside, F.lit(0)))
+    grains = grains.withColumn("run", F.floor(F.col(grain) / RUN_GRAINS))
+    runs = grains.groupBy(owner, "run").agg(F.sum("grain_bytes").alias("run_bytes"))
+    runs = runs.select(owner, "run", F.coalesce(
+        F.sum("run_bytes").over(earlier(owner, "run")), F.lit(0)).alias("run_before"))
+    inside = F.sum("grain_bytes").over(earlier(owner, "run", grain))
+    return grains.join(runs, [owner, "run"]).withColumn(
+        "before", F.col("run_before") + F.coalesce(inside, F.lit(0))).drop("run", "run_before")
+
+
+def _placed_in_part(grains: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Add each grain's ``mix_part`` and its ``cell`` there, between its release and its deadline.
+
+    Where between the two is the source's own choice, so that sources of a single grain spread.
+    """
+    chosen = F.pmod(F.xxhash64("doc_part"), F.lit(1 << 20)) / float(1 << 20)
+    done = (F.col("before") + chosen * F.col("grain_bytes")) / F.col("bytes")
+    cell = F.floor(done * F.col("span") * F.col("mix_blocks") * BLOCK_GRAINS)
+    return _before(grains, "doc_part", "grain").join(lanes, "doc_part").select(
+        "doc_part", "grain", "grain_bytes", "mix_part", cell.alias("cell"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -152,8 +168,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     and follow at the end.  Without weights a source gets its size to the power
     ``tempering``, which lifts small sources.  The ``MAX_PARTS`` largest sources are
     scheduled one by one.  All others share a few further parts, scheduled by the sum of
-    their members' weights and mixed inside by each member's own, so what the driver holds
-    is bounded.  Null sources count as a source.
+    their members' weights, and each member is scheduled inside by its own, so what the
+    driver holds is bounded and every source keeps to its share.  Null sources count as a
+    source.
 
     The documents of a source come in random order, in grains of a fraction of a block, and
     the bytes before a grain tell its block.
@@ -176,22 +193,28 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         "plan_part string, first_block long, end_block long, "
         "first_slot long, quota long, period long, slots array<int>"))
 
-    at = F.pmod("mix_order", F.lit(1 << 32)) / float(1 << 32) * F.col("span")
-    lanes = _few(lanes.join(known, "mix_part").select("doc_part", "mix_part", "span", "mix_blocks"))
-    rows = rows.join(lanes, "doc_part").withColumn(
-        "grain", F.floor(at * F.col("mix_blocks") * BLOCK_GRAINS))
-    grains = _before(rows.groupBy("mix_part", "grain").agg(F.sum("doc_bytes").alias("grain_bytes")))
+    lanes = _few(lanes.join(known, "mix_part").select(
+        "doc_part", "mix_part", "bytes", "span", "mix_blocks",
+        F.ceil(F.col("bytes") / block_bytes * BLOCK_GRAINS).alias("own_grains")))
+    at = F.pmod("mix_order", F.lit(1 << 32)) / float(1 << 32)
+    rows = rows.join(lanes.select("doc_part", "own_grains"), "doc_part").withColumn(
+        "grain", F.floor(at * F.col("own_grains")))
+    grains = keep(_placed_in_part(
+        rows.groupBy("doc_part", "grain").agg(F.sum("doc_bytes").alias("grain_bytes")), lanes))
+    cells = _before(grains.groupBy("mix_part", "cell").agg(
+        F.sum("grain_bytes").alias("grain_bytes")), "mix_part", "cell")
     block = F.floor(F.col("before") / F.col("part_bytes") * F.col("mix_blocks"))
     into = F.col("mix_block") - F.col("first_block")
     slot = (F.col("first_slot") + F.floor(into / F.col("quota")) * F.col("period")
             + F.get(F.col("slots"), (into % F.col("quota")).cast("int")))
-    slots = _few(grains.join(known, "mix_part")
-                 .withColumn("mix_block", F.least(block, F.col("mix_blocks") - 1))
-                 .join(plan, (F.col("mix_part") == F.col("plan_part"))
-                       & (F.col("mix_block") >= F.col("first_block"))
-                       & (F.col("mix_block") < F.col("end_block")))
-                 .select("mix_part", "grain", slot.cast("long").alias("mix_slot")))
-    return rows.join(slots, ["mix_part", "grain"]).select(*back, *PLACE)
+    slots = (cells.join(known, "mix_part")
+             .withColumn("mix_block", F.least(block, F.col("mix_blocks") - 1))
+             .join(plan, (F.col("mix_part") == F.col("plan_part"))
+                   & (F.col("mix_block") >= F.col("first_block"))
+                   & (F.col("mix_block") < F.col("end_block")))
+             .select("mix_part", "cell", slot.cast("long").alias("mix_slot")))
+    places = _few(grains.join(slots, ["mix_part", "cell"]).select("doc_part", "grain", "mix_slot"))
+    return rows.join(places, ["doc_part", "grain"]).select(*back, *PLACE)
 
 
 def in_mix_order(mixed: DataFrame, keep_place: bool = False) -> DataFrame:

@@ -76,3 +76,17 @@ def test_sources_keep_to_their_share_in_bytes(spark):
         placed, slots = blocks.cumsum().to_numpy(), blocks.index.to_numpy() + 1
         until = slots < 0.8 * slots.max()
         assert np.abs(placed - slots * 5_000)[until].max() < 3 * 10_000
+
+
+def test_sources_sharing_a_part_keep_within_one_block_of_their_share(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PARTS", 1)
+    sizes = {"large": [20] * 45_000} | {f"s{i}": [20] * 1500 * (i + 1) for i in range(6)}
+    weights = {"large": 5.0} | {f"s{i}": i + 1.0 for i in range(6)}
+    found = mixed_sizes(spark, sizes, weights, block_bytes=200)
+    slots = found.groupby("mix_slot")["bytes"].sum().cumsum()
+    until = slots[slots < 0.7 * 20 * 1500 * 26]  # all sources still have documents
+    for source, weight in weights.items():
+        own = found[found["source"] == source].groupby("mix_slot")["bytes"].sum()
+        placed = own.reindex(slots.index, fill_value=0).cumsum()[until.index]
+        off = (placed - until * weight / 26).abs().max()
+        assert off < 3 * 200, (source, off)  # a block, a grain, and weights in whole slots
