@@ -4,7 +4,8 @@ Sets are ordered alike everywhere: rare shingles first, frequent ones last.  Two
 are similar enough must share signatures from a short prefix of that order.  A rare shingle
 is a signature by itself.  Frequent shingles are dealt into classes, the prefix is extended
 by one shingle for each class, and pairs of shingles of one class are the signatures, so a
-passage that very many texts share makes few candidates.
+passage that very many texts share makes few candidates.  The sets of a signature meet in one
+task; a signature of two very frequent shingles is dealt into parts first, whose leaders meet.
 
 Texts that share a signature, and are of like size, meet in the cluster of the signature's
 smallest set, its leader.  Clusters are cut into chunks of bounded size, with the leader in each,
@@ -37,6 +38,7 @@ from orderhouse.llm.shingles import mixed, shingle_set
 
 FREQUENT = 64               # sets that hold a frequent shingle, at least
 MAX_FREQUENT = 1 << 16      # the most frequent shingles only; others count as rare
+PART_SETS = 1 << 16         # about as many sets of one signature meet in a task
 CHUNK = 256
 TASK_ROWS = 1024
 SHINGLES_HELD = 1_000_000   # in a task's memory at once
@@ -64,16 +66,22 @@ def _scales(size: int, percent: int) -> range:
     return range((size * percent // 100).bit_length() - 1, size.bit_length())
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two sets share one if percent * union <= 100 * intersection."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray, parts: np.ndarray,
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of which two sets share one if percent * union <= 100 * intersection.
+
+    Beside each number stands into how many parts its sets are dealt, as ``parts`` tells for
+    every frequent shingle; of a pair the rarer one decides.
+    """
     size = len(shingles)
     if 100 * size < percent * (size + 1):  # only equal sets are that similar
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     need = size - least_overlap(size, percent) + 1
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     common = frequent[at] == shingles if len(frequent) else np.zeros(size, bool)
     rare, often = shingles[~common], shingles[common]
-    found = [rare[:need]]
+    found, dealt = [rare[:need]], [np.ones(len(rare[:need]), np.int64)]
+    spread = parts[at[common]]
     for scale in _scales(size, percent) if len(rare) < need else ():
         classes = max(1, (1 << scale) // 16)
         own = (often >> np.uint64(9)) % np.uint64(classes)
@@ -82,14 +90,15 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
         gain[np.unique(own, return_index=True)[1]] = 0
         end = int(np.searchsorted(np.cumsum(gain), need - len(rare))) + 1
         order = np.argsort(own[:end], kind="stable")
-        own, tokens = own[order], often[:end][order]
+        own, tokens, into = own[order], often[:end][order], spread[:end][order]
         for step in range(1, len(tokens)):
             same = own[step:] == own[:-step]
             if not same.any():
                 break
             found.append(mixed(mixed(tokens[:-step][same] + np.uint64(scale + 1))
                                + tokens[step:][same]))
-    return np.concatenate(found)
+            dealt.append(np.minimum(into[:-step], into[step:])[same])
+    return np.concatenate(found), np.concatenate(dealt)
 
 
 def _describe(words: int):
@@ -125,7 +134,8 @@ def _describe(words: int):
     return describe
 
 
-def _sign(words: int, percent: int, frequent: np.ndarray):
+def _sign(words: int, percent: int, frequent: np.ndarray, parts: np.ndarray):
+    """Signatures of each set, and its part (-1 if the signature has only one)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task sign once
         for batch in batches:
@@ -134,11 +144,14 @@ def _sign(words: int, percent: int, frequent: np.ndarray):
                 if not len(own) or (node := set_number(own)) in seen:
                     continue
                 seen.add(node)
-                if len(signs := signatures(own, frequent, percent)):
+                signs, dealt = signatures(own, frequent, parts, percent)
+                if len(signs):
+                    part = np.where(dealt > 1, node % dealt, -1).astype("int32")
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signs.view(np.int64)), pa.array(np.full(len(signs), node)),
+                        [pa.array(signs.view(np.int64)), pa.array(part),
+                         pa.array(np.full(len(signs), node)),
                          pa.array(np.full(len(signs), size_band(len(own), percent), "int32"))],
-                        ["sign", "node", "band"])
+                        ["sign", "part", "node", "band"])
     return sign
 
 
@@ -305,20 +318,38 @@ def _members(clusters: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(rows.filter("stray").select("leader").distinct(), "leader", "left_semi")
 
 
+def _clusters(signed: DataFrame) -> DataFrame:
+    """(leader, node) for the sets that share a signature with a smaller one of like size.
+
+    Where a signature has parts, the sets of each part also join the least of the parts' leaders.
+    """
+    alike = Window.partitionBy("sign", "part", "near_band")
+    leads = F.col("leader") == F.col("node")
+    met = keep(signed.repartition("sign", "part")
+               .withColumn("near_band", F.explode(F.array("band", F.col("band") + 1)))
+               .withColumn("leader", F.min("node").over(alike)).filter(~leads | (F.col("part") >= 0))
+               .select("leader", "node", F.when(leads, F.col("sign")).alias("sign"),
+                       F.when(leads, F.col("near_band")).alias("near_band")).distinct())
+    clusters = met.filter("sign is null").select("leader", "node")
+    least = F.min("leader").over(Window.partitionBy("sign", "near_band"))
+    firsts = keep(met.filter("sign is not null").select("leader", least.alias("first"))
+                  .filter("leader <> first").distinct())
+    if firsts.isEmpty():
+        return clusters
+    joined = clusters.join(firsts, "leader").select(F.col("first").alias("leader"), "node")
+    return keep(clusters.union(joined).union(firsts.select("first", "leader")).distinct())
+
+
 def _links(docs: DataFrame, described: DataFrame, text: str, words: int,
            percent: int) -> DataFrame:
     often = (described.filter("shingle is not null").groupBy("shingle")
              .agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= FREQUENT)
-             .orderBy(F.desc("seen"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow())
-    frequent = np.sort(often["shingle"].to_numpy().view(np.uint64))
-    alike = Window.partitionBy("sign", "near_band")
-    clusters = (docs.select(text)
-                .mapInArrow(_sign(words, percent, frequent), "sign long, node long, band int")
-                .repartition("sign")
-                .withColumn("near_band", F.explode(F.array("band", F.col("band") + 1)))
-                .withColumn("leader", F.min("node").over(alike)).filter("leader <> node")
-                .select("leader", "node").distinct())
-    clusters = keep(clusters)
+             .orderBy(F.desc("seen"), "shingle").limit(MAX_FREQUENT).toArrow())
+    frequent = often["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(frequent)
+    parts = often["seen"].to_numpy()[order] // PART_SETS + 1
+    clusters = _clusters(docs.select(text).mapInArrow(
+        _sign(words, percent, frequent[order], parts), "sign long, part int, node long, band int"))
     clusters = clusters.unionByName(
         clusters.select("leader", F.col("leader").alias("node")).distinct())
     hashes = (described.filter("node is not null").groupBy("node")

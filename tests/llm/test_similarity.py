@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.llm import ngram_join
@@ -61,7 +62,9 @@ def test_similar_sets_share_a_signature_however_many_are_frequent():
                 a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
                 b = np.sort(rng.permutation(a)[:-(-85 * size // 100)])
                 often = np.sort(rng.permutation(a)[:int(share * size)])
-                assert np.intersect1d(signatures(a, often, 85), signatures(b, often, 85)).size
+                one = np.ones(len(often), np.int64)
+                assert np.intersect1d(signatures(a, often, one, 85)[0],
+                                      signatures(b, often, one, 85)[0]).size
 
 
 def test_tasks_stay_small_however_large_a_cluster(spark, monkeypatch):
@@ -89,8 +92,10 @@ def test_tasks_stay_small_however_large_a_cluster(spark, monkeypatch):
     assert ngram_join._members(clusters, one_group).isEmpty()
 
 
-def test_groups_match_brute_force_whatever_the_chunks(table, monkeypatch):
-    monkeypatch.setattr(ngram_join, "CHUNK", 2)
+@pytest.mark.parametrize("limits", [{"CHUNK": 2}, {"FREQUENT": 2, "PART_SETS": 4}])
+def test_groups_match_brute_force_whatever_the_chunks_and_parts(table, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(ngram_join, name, value)
     rng, rows = random.Random(5), near_copies(3)
     base = [f"v{i}" for i in range(60)]
     for _ in range(60):  # made-up copies that drift apart, so links form chains
@@ -101,6 +106,14 @@ def test_groups_match_brute_force_whatever_the_chunks(table, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
 
 
+def test_a_signature_in_parts_still_brings_its_sets_together(spark):
+    signed = [(7, node % 3, node, 0) for node in range(10, 40)] + [(8, -1, 50, 0), (8, -1, 51, 0)]
+    found = ngram_join._clusters(
+        spark.createDataFrame(signed, "sign long, part int, node long, band int")).collect()
+    assert {r.node for r in found if r.leader == 10} == set(range(11, 40))
+    assert {r.node for r in found if r.leader == 50} == {51}
+
+
 def test_odd_rows_in_similarity(table, odd_rows):
     found = mark_near_duplicates(table(odd_rows)).collect()
     assert len(found) == len(odd_rows)
