@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderhouse import jobs
 from orderhouse.operators import keep_first, keep_last, null_safe_join
+from orderhouse.operators.keys import numbered_order
 from orderhouse.operators.scan import prefix_max_before
 
 
@@ -41,6 +42,16 @@ def test_prefix_max_matches_a_running_maximum(spark):
     assert got == expected
 
 
+def test_numbered_order_sorts_like_the_file_order(spark):
+    places = [("b", 1 << 33), ("a", 7), ("c", 0), ("b", 2), ("a", 1 << 20)]
+    df = spark.createDataFrame([((f, p), f + str(p)) for f, p in places],
+                               "_ord struct<file: string, pos: long>, v string")
+    numbered = numbered_order(df)
+    assert dict(numbered.dtypes)["_ord"] == "bigint"
+    assert [r["v"] for r in numbered.orderBy("_ord").collect()] == [
+        f + str(p) for f, p in sorted(places)]
+
+
 def test_unmatched_keys_equal_nulls_of_the_numbered_fact(spark, sf001):
     fact = jobs.fact_sales(spark, sf001)
     nulls = fact.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in
