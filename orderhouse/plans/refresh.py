@@ -27,6 +27,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderhouse.plans import audit, quality, star
@@ -186,9 +187,22 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     return _counts(spark, results, [("table_name", T.StringType()), ("rows", T.LongType())])
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and the sums of the four parts of every row's SHA-256, whatever the row order."""
+    row = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
+    digests = df.select(F.sha2(row, 256).alias("_digest"))
+    parts = [F.conv(F.substring("_digest", 16 * i + 1, 16), 16, 10).cast("decimal(20,0)")
+             for i in range(4)]
+    return tuple(digests.agg(F.count(F.lit(1)), *[F.sum(part) for part in parts]).first())
+
+
 def same_contents(a: DataFrame, b: DataFrame) -> bool:
-    """Equal multisets of rows (``exceptAll`` both ways is empty)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal multisets of rows, null equal to null, told by 256-bit fingerprints.
+
+    Different fingerprints prove a difference; equal ones leave a chance of about
+    one in 2**256 that there is one.  Neither table is shuffled for it.
+    """
+    return _fingerprint(a) == _fingerprint(b)
 
 
 def truncate_reload(spark: SparkSession, clean: dict[str, DataFrame], store: TableStore) -> DataFrame:

@@ -34,6 +34,16 @@ def test_dates_with_a_newline_are_rejected(spark):
     assert [r.violations for r in broken] == [4]
 
 
+def test_same_contents_counts_repeats_and_tells_null_from_empty(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b double").repartition(3)
+    first = table(("x", 1.0), ("x", 1.0), (None, 2.0), ("", None))
+    assert refresh.same_contents(first, table(("", None), ("x", 1.0), (None, 2.0), ("x", 1.0)))
+    assert not refresh.same_contents(first, table(("", None), ("x", 1.0), (None, 2.0), (None, 2.0)))
+    assert not refresh.same_contents(first, table(("x", 1.0), ("x", 1.0), ("", 2.0), ("", None)))
+    assert refresh.same_contents(first.limit(0), first.limit(0))
+
+
 def test_a_refused_load_leaves_the_earlier_one(spark, sf0001, store):
     jobs.clean_layer_build(spark, sf0001, store=store)
     clean = refresh.read_clean(store)
