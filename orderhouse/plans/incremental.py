@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from orderhouse.functions import month_name, region_of_state
 from orderhouse.operators import dense_key, keep_first, null_safe_join
-from orderhouse.operators.keys import position_bucket
+from orderhouse.operators.keys import numbered_order, position_bucket
 from orderhouse.plans import audit, star
 from orderhouse.plans.clean import CLEAN_TABLE_NAMES, CLEANERS, clean_products
 from orderhouse.plans.refresh import WAREHOUSE_TABLES, read_clean
@@ -113,8 +113,9 @@ def incremental_load(raw_batch: dict[str, DataFrame], store: TableStore) -> Data
     clean_written = {CLEAN_TABLE_NAMES[t]: store.write_unrecorded(CLEAN_TABLE_NAMES[t], df)
                      for t, df in clean_batch.items()}
     history = read_clean(store)
-    every = {t: history[t].unionByName(store.read_location(clean_written[CLEAN_TABLE_NAMES[t]][0]))
-             for t in RAW_TABLES}
+    every = {t: numbered_order(history[t].unionByName(
+        store.read_location(clean_written[CLEAN_TABLE_NAMES[t]][0])))
+        for t in ("shop_orders", "customers")}
 
     # Only what the batch's lines refer to goes into the joins, however long the history is.
     items = clean_batch["order_items"]
