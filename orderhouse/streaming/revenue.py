@@ -98,8 +98,6 @@ class StreamingMonthlyRevenue:
                              F.col("order_month").alias("month")).isin(*keys)
         orders = orders.where(in_months)
         items = clean_plan.clean_order_items(normalize_missing(self.items.read()))
-        ids = orders.select(F.col("order_id").alias("_id")).distinct()
-        items = items.join(ids, items["order_id"].eqNullSafe(ids["_id"]), "left_semi")
         lines = star.natural_fact_lines(items, orders, self.customers, None)
         fresh = reports.monthly_revenue_of_lines(lines, self.status)
         previous = self.current()
