@@ -114,7 +114,8 @@ def extend_address_history(history: DataFrame | None, clean_customers: DataFrame
     differs from the row before it, so going back to an old address is a new
     version.  A batch that repeats the current address only adds to its
     ``source_rows``: several batches give the history that one would have given.
-    Rows without ``customer_id`` are left out.
+    Rows without ``customer_id`` are left out.  ``_ord`` travels with every row
+    and may be any value that sorts; a number takes the least memory.
     """
     rows = clean_customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id", *ADDRESS_COLUMNS, F.lit(None).cast("int").alias("known_version"),
@@ -124,17 +125,23 @@ def extend_address_history(history: DataFrame | None, clean_customers: DataFrame
         rows = rows.unionByName(history.select(
             "customer_id", *ADDRESS_COLUMNS, F.col("version").alias("known_version"),
             place.alias(ORDER_COLUMN), "source_rows"))
-    each = Window.partitionBy("customer_id")
-    in_order = each.orderBy(F.col("known_version").asc_nulls_last(), ORDER_COLUMN)
+    in_order = Window.partitionBy("customer_id").orderBy(
+        F.col("known_version").asc_nulls_last(), ORDER_COLUMN)
     address = F.struct(*ADDRESS_COLUMNS)
-    moved = ~address.eqNullSafe(F.lag(address).over(in_order))
-    versions = (rows.withColumn("moved", moved.cast("int"))
-                .withColumn("version", F.sum("moved").over(in_order).cast("int"))
-                .groupBy("customer_id", "version", *ADDRESS_COLUMNS)
-                .agg(F.sum("source_rows").alias("source_rows")))
-    return versions.withColumns({
+    # One sort serves every window, and the last row of each version is kept: a task needs no
+    # room for groups beside its sorted rows.
+    ends = (rows.withColumns({
+        "moved": (~address.eqNullSafe(F.lag(address).over(in_order))).cast("int"),
+        "ends": ~address.eqNullSafe(F.lead(address).over(in_order)),
+        "is_current": F.lead("source_rows").over(in_order).isNull(),
+    }).withColumns({
+        "version": F.sum("moved").over(in_order).cast("int"),
+        "rows_so_far": F.sum("source_rows").over(in_order),
+    }).where("ends"))
+    earlier = F.lag("rows_so_far", 1, 0).over(in_order)
+    return ends.withColumns({
+        "source_rows": F.col("rows_so_far") - earlier,
         "customer_region": region_of_state(F.col("customer_state")),
-        "is_current": F.col("version") == F.max("version").over(each),
     }).select(*HISTORY_COLUMNS)
 
 

@@ -487,6 +487,15 @@ def test_address_history_grows_by_batches(spark):
     assert sorted(r[:2] for r in whole) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
 
 
+def test_address_history_sorts_once_and_holds_no_groups(spark):
+    rows = spark.createDataFrame([("a", "1", "X", "SP", 0), ("a", "2", "Y", "RJ", 1)], (
+        "customer_id string, customer_zip_code_prefix string, customer_city string, "
+        "customer_state string, _ord int"))
+    history = extend_address_history(extend_address_history(None, rows).localCheckpoint(), rows)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_category_demand_forecast(spark, case):
     source, model = case
     start = dt.datetime(2018, 9, 17)
